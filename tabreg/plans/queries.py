@@ -24,6 +24,7 @@ from tabreg.operators import split as splits
 from tabreg.operators.encode import Vocabulary, feature_array, learn_vocabulary
 from tabreg.operators.order import with_position
 from tabreg.operators.regression import Setting, fit_linear
+from tabreg.plans import feed_job
 from tabreg.plans.salary_job import SalaryJob
 from tabreg.session import new_work_dir
 from tabreg.sources import tables
@@ -336,3 +337,17 @@ def key_case_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_value_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.category_value_variants(training_postings(spark, data_dir), scoring_postings(spark, data_dir))
+
+
+# -- the raw feed --------------------------------------------------------------------
+
+feed_ingest = feed_job.feed_ingest
+csv_typed_scan = feed_job.csv_typed_scan
+feed_bad_lines = feed_job.feed_bad_lines
+feed_header_check = feed_job.feed_header_check
+feed_file_summary = feed_job.feed_file_summary
+current_postings_upsert = feed_job.current_postings_upsert
+current_labels_upsert = feed_job.current_labels_upsert
+current_open_postings = feed_job.current_open_postings
+feed_training_table = feed_job.feed_training_table
+feed_salary_model_job = feed_job.feed_salary_model_job
