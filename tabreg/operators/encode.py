@@ -37,6 +37,8 @@ def learn_vocabulary(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     aggregation serve all of them; the window that ranks values only sees the
     aggregated counts.
     """
+    if not columns:
+        return df.sparkSession.createDataFrame([], VOCABULARY_SCHEMA)
     pairs = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
     )

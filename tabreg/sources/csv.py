@@ -4,7 +4,7 @@ CSV is read with an explicit schema and a header, binding columns by header name
 (``enforceSchema=False``) so a file whose columns come in another order is still
 read correctly, and failing fast on malformed rows.  The sink writes values
 exactly: no trimming of leading or trailing white space, nulls and empty strings
-kept apart, every value quoted so tabs, carriage returns and commas survive.
+kept apart, and values with commas, quotes or line breaks quoted.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Writer and reader options that keep text values exactly as they are.
+# Options that keep text values exactly as they are: no trimming, quotes doubled
+# inside quoted values.  The writer leaves a null field empty and writes an
+# empty string as "", so the two stay apart.
 _EXACT_TEXT = {
     "header": "true",
     "sep": ",",
@@ -21,9 +23,10 @@ _EXACT_TEXT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
 }
+# On reading, only an unquoted empty field is null: the null marker is a text
+# that no written field consists of, and a quoted "" reads as an empty string.
+_READ_NULL_MARKER = "\u0000\u0001null"
 
 
 def write_csv(df: DataFrame, path: str, overwrite: bool = False, single_file: bool = True) -> None:
@@ -36,7 +39,7 @@ def write_csv(df: DataFrame, path: str, overwrite: bool = False, single_file: bo
     """
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode("overwrite" if overwrite else "errorifexists").options(**_EXACT_TEXT)
-    writer.option("quoteAll", "true").csv(path)
+    writer.csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
@@ -45,7 +48,7 @@ def write_single_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, failfast: bool = True) -> DataFrame:
     """Read CSV files with a header into the declared schema, binding columns by header name."""
-    reader = spark.read.schema(schema).options(**_EXACT_TEXT)
+    reader = spark.read.schema(schema).options(**_EXACT_TEXT).option("nullValue", _READ_NULL_MARKER)
     reader = reader.option("enforceSchema", "false").option("multiLine", "true")
     reader = reader.option("mode", "FAILFAST" if failfast else "PERMISSIVE")
     return reader.csv(path)
