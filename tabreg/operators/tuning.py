@@ -138,19 +138,29 @@ def grid_search(
     spec: TableSpec = POSTINGS,
     parallelism: int = DEFAULT_PARALLELISM,
 ) -> GridResult:
-    """Fit vocabularies and each setting on the fit rows; score them on the validation rows."""
-    fit_rows = split.where(F.col("fit_side") == FIT)
-    validation_rows = split.where(F.col("fit_side") == VALIDATION)
-    vocabulary = Vocabulary.fit(fit_rows, spec)
-    vectors = assembled(vocabulary.encode(fit_rows), spec).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit vocabularies and each setting on the fit rows; score them on the validation rows.
+
+    Only the training side's model columns are kept on executors while the
+    candidates are fitted, so the rows are prepared once however often they are
+    read.
+    """
+    columns = [*spec.categorical, *spec.numeric, spec.label, "fit_side"]
+    rows = split.where(F.col("fit_side").isNotNull()).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Fill the cache once before the concurrent fits read it.
-        if vectors.count() == 0:
-            raise ValueError("cannot fit a model on no rows")
-        weights = fit_candidates(vectors, settings, spec, parallelism)
+        fit_rows = rows.where(F.col("fit_side") == FIT)
+        validation_rows = rows.where(F.col("fit_side") == VALIDATION)
+        vocabulary = Vocabulary.fit(fit_rows, spec)
+        vectors = assembled(vocabulary.encode(fit_rows), spec).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # Fill the cache once before the concurrent fits read it.
+            if vectors.count() == 0:
+                raise ValueError("cannot fit a model on no rows")
+            weights = fit_candidates(vectors, settings, spec, parallelism)
+        finally:
+            vectors.unpersist()
+        rmse = validation_rmse(vocabulary.encode(validation_rows), weights, spec)
     finally:
-        vectors.unpersist()
-    rmse = validation_rmse(vocabulary.encode(validation_rows), weights, spec)
+        rows.unpersist()
     return GridResult(settings=settings, weights=weights, validation_rmse=rmse, vocabulary=vocabulary)
 
 

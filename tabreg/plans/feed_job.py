@@ -10,16 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tabreg.operators import prepare
+from tabreg.operators import prepare, tuning
 from tabreg.operators.upsert import latest_per_key, write_version
 from tabreg.plans.salary_job import SalaryJob
 from tabreg.session import new_work_dir
 from tabreg.sources import feed, tables
 from tabreg.sources.csv import read_csv
 from tabreg.spec import EXPORT_KEY, POSTINGS
-from tabreg.operators import tuning
-from pyspark.sql import types as T
 
 POSTING_VALUES = POSTINGS.columns[1:]
 
@@ -100,18 +99,21 @@ def feed_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_salary_job(spark: SparkSession, lines: DataFrame, grid: DataFrame) -> SalaryJob:
-    """The salary workflow over the merged feed: current labelled postings to train, current open postings to price."""
+    """The salary workflow over the merged feed: current labelled postings to train, current open postings to price.
+
+    The parsed lines feed both sides; the job keeps them persisted until it is released.
+    """
     loaded = feed.load_feed(lines)
-    training = training_table_from_current(current_postings(loaded, "train_features"), current_labels(loaded))
-    to_price = current_postings(loaded, "test_features").select(*POSTINGS.columns)
-    return SalaryJob(
+    job = SalaryJob(
         spark=spark,
-        postings=training,
+        postings=training_table_from_current(current_postings(loaded, "train_features"), current_labels(loaded)),
         labels=None,
-        to_price=to_price,
+        to_price=current_postings(loaded, "test_features").select(*POSTINGS.columns),
         settings=tuning.settings_from_grid(grid),
         prepared=True,
     )
+    job.retain(loaded.parsed)
+    return job
 
 
 def feed_salary_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

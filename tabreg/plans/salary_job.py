@@ -76,6 +76,12 @@ class SalaryJob:
         self._persisted.append(self.split)
         return self.split
 
+    def retain(self, df: DataFrame) -> DataFrame:
+        """Persist an input the job reads several times; released with the split by :meth:`release`."""
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(df)
+        return df
+
     def release(self) -> None:
         for df in self._persisted:
             df.unpersist()

@@ -12,7 +12,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,3 +32,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run of one job."""
     return posixpath.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least as many partitions as the cluster has cores.
+
+    A small input file arrives as a single partition, which would leave all but
+    one core idle in the per-row work that follows.  Inputs that already have
+    enough partitions (any large input) are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -25,9 +25,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabreg.session import spread
 from tabreg.spec import POSTINGS
 
 FEATURE_KINDS = ("train_features", "test_features")
@@ -78,19 +80,25 @@ def header_columns(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Split a data line at commas outside double quotes and unquote every field."""
-    fields = F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)
+    """Split a data line at commas outside double quotes and unquote every field.
+
+    Lines without a double quote (most of them) take a plain comma split; only
+    the others go through the quote-aware pattern and unquoting.
+    """
+
+    def empty_to_null(f: Column) -> Column:
+        return F.when(f != F.lit(""), f)
 
     def unquote(f: Column) -> Column:
-        value = F.when(
-            f == F.lit('""'), F.lit("")
-        ).otherwise(
-            F.replace(F.replace(F.replace(f, F.lit('""'), F.lit(_QUOTE_MARK)), F.lit('"'), F.lit("")),
-                      F.lit(_QUOTE_MARK), F.lit('"'))
+        escaped = F.replace(f, F.lit('""'), F.lit(_QUOTE_MARK))
+        value = F.when(f == F.lit('""'), F.lit("")).otherwise(
+            F.replace(F.replace(escaped, F.lit('"'), F.lit("")), F.lit(_QUOTE_MARK), F.lit('"'))
         )
-        return F.when(value == F.lit(""), F.lit(None).cast("string")).otherwise(value)
+        return empty_to_null(value)
 
-    return F.transform(fields, unquote)
+    plain = F.transform(F.split(text, ",", -1), empty_to_null)
+    quoted = F.transform(F.split(text, _SPLIT_OUTSIDE_QUOTES, -1), unquote)
+    return F.when(F.instr(text, '"') == 0, plain).otherwise(quoted)
 
 
 def _quotes_balanced(text: Column) -> Column:
@@ -98,9 +106,11 @@ def _quotes_balanced(text: Column) -> Column:
     return quotes % 2 == 0
 
 
-def _field(name: str) -> Column:
-    pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+FIELD_NAMES = (*POSTINGS.columns, "salary")
+
+
+def _position(name: str) -> str:
+    return f"_pos_{name}"
 
 
 def _integer(text: Column, type_name: str) -> Column:
@@ -159,29 +169,57 @@ def parse_lines(lines: DataFrame, header_table: DataFrame) -> DataFrame:
     One row per non-empty data line: the line's identity, kind, drop date, the
     posting fields and the salary (typed, null where the line is bad or the
     kind does not carry them) and ``reason`` (null for good lines).
+
+    Column positions are looked up once per file on the small header table.
+    The work per line is staged (fields, then named values, then numbers, then
+    the reason) so that each expensive expression is computed once per line.
     """
-    h = header_table.select("file_name", "kind", "drop_date", "first_landed_at", F.col("columns").alias("header"))
-    data = lines.where(F.col("line_no") > 1).join(h, on="file_name")
+    h = header_table.select(
+        "file_name",
+        "kind",
+        "drop_date",
+        "first_landed_at",
+        F.size("columns").alias("_width"),
+        *[F.array_position("columns", F.lit(n)).cast("int").alias(_position(n)) for n in FIELD_NAMES],
+    )
+    # Per-line work happens before the join, so filters pushed into the join
+    # condition later only reference its results.
+    text = lines.where(F.col("line_no") > 1).withColumn("_text", _strip_final_cr(F.col("line")))
+    text = text.where(F.col("_text") != "").withColumns(
+        {"_fields": split_fields(F.col("_text")), "_quotes_ok": _quotes_balanced(F.col("_text"))}
+    )
+    data = text.drop("_text").join(h, on="file_name")
     data = data.where(F.col("landed_at") == F.col("first_landed_at"))
-    data = data.withColumn("text", _strip_final_cr(F.col("line"))).where(F.col("text") != "")
-    data = data.withColumn("fields", split_fields(F.col("text")))
-
-    is_salary = F.col("kind") == SALARY_KIND
-    years = _integer(_field("yearsExperience"), "int")
-    miles = _integer(_field("milesFromMetropolis"), "int")
-    salary = _integer(_field("salary"), "bigint")
-    numbers_ok = F.when(is_salary, salary.isNotNull()).otherwise(years.isNotNull() & miles.isNotNull())
+    data = data.withColumns(
+        {
+            f"_v_{n}": F.when(F.col(_position(n)) > 0, F.try_element_at(F.col("_fields"), F.col(_position(n))))
+            for n in FIELD_NAMES
+        }
+    )
+    data = data.withColumns(
+        {
+            "_years": _integer(F.col("_v_yearsExperience"), "int"),
+            "_miles": _integer(F.col("_v_milesFromMetropolis"), "int"),
+            "_salary": _integer(F.col("_v_salary"), "bigint"),
+            "_is_salary": F.col("kind") == SALARY_KIND,
+        }
+    )
+    is_salary = F.col("_is_salary")
+    numbers_ok = F.when(is_salary, F.col("_salary").isNotNull()).otherwise(
+        F.col("_years").isNotNull() & F.col("_miles").isNotNull()
+    )
     feature_required = F.lit(True)
     for c in FEATURE_REQUIRED:
-        feature_required = feature_required & _field(c).isNotNull()
-    required_ok = F.when(is_salary, _field("jobId").isNotNull()).otherwise(feature_required)
+        feature_required = feature_required & F.col(f"_v_{c}").isNotNull()
+    required_ok = F.when(is_salary, F.col(f"_v_{POSTINGS.key}").isNotNull()).otherwise(feature_required)
     reason = (
-        F.when(~_quotes_balanced(F.col("text")), F.lit(BAD_QUOTES))
-        .when(F.size("fields") != F.size("header"), F.lit(FIELD_COUNT))
+        F.when(~F.col("_quotes_ok"), F.lit(BAD_QUOTES))
+        .when(F.size("_fields") != F.col("_width"), F.lit(FIELD_COUNT))
         .when(~numbers_ok, F.lit(BAD_NUMBER))
         .when(~required_ok, F.lit(MISSING_REQUIRED))
     )
-    good = reason.isNull()
+    data = data.withColumn("reason", reason)
+    good = F.col("reason").isNull()
     return data.select(
         "line_id",
         "file_name",
@@ -189,23 +227,37 @@ def parse_lines(lines: DataFrame, header_table: DataFrame) -> DataFrame:
         "line",
         "kind",
         "drop_date",
-        F.when(good, _field(POSTINGS.key)).alias(POSTINGS.key),
-        *[F.when(good & ~is_salary, _field(c)).alias(c) for c in POSTINGS.categorical],
-        F.when(good & ~is_salary, years).alias("yearsExperience"),
-        F.when(good & ~is_salary, miles).alias("milesFromMetropolis"),
-        F.when(good & is_salary, salary).alias("salary"),
-        reason.alias("reason"),
+        F.when(good, F.col(f"_v_{POSTINGS.key}")).alias(POSTINGS.key),
+        *[F.when(good & ~is_salary, F.col(f"_v_{c}")).alias(c) for c in POSTINGS.categorical],
+        F.when(good & ~is_salary, F.col("_years")).alias("yearsExperience"),
+        F.when(good & ~is_salary, F.col("_miles")).alias("milesFromMetropolis"),
+        F.when(good & is_salary, F.col("_salary")).alias("salary"),
+        "reason",
     )
 
 
 @dataclass
 class FeedTables:
-    """The loaded forms of a feed: typed postings, typed salaries, quarantined lines, file summary."""
+    """The loaded forms of a feed: typed postings, typed salaries, quarantined lines, file summary.
+
+    ``parsed`` is the one parsed-lines table all four derive from; persist it
+    with :meth:`persist` when several of them are computed.
+    """
 
     postings: DataFrame
     salaries: DataFrame
     bad_lines: DataFrame
     files: DataFrame
+    parsed: DataFrame | None = None
+
+    def persist(self) -> "FeedTables":
+        if self.parsed is not None:
+            self.parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def release(self) -> None:
+        if self.parsed is not None:
+            self.parsed.unpersist()
 
 
 POSTING_ROW_COLUMNS = ("line_id", "file_name", "kind", "drop_date", *POSTINGS.columns)
@@ -224,10 +276,13 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def load_feed(lines: DataFrame) -> FeedTables:
     """Parse a feed table into its typed and quarantined forms (lazy)."""
+    lines = spread(lines)
     files = deliveries(lines)
     parsed = parse_lines(lines, headers(lines, files))
     postings, salaries, bad = split_parsed(parsed)
-    return FeedTables(postings=postings, salaries=salaries, bad_lines=bad, files=file_summary(files, parsed))
+    return FeedTables(
+        postings=postings, salaries=salaries, bad_lines=bad, files=file_summary(files, parsed), parsed=parsed
+    )
 
 
 def file_summary(files: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -253,14 +308,16 @@ def file_summary(files: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def write_feed(tables: FeedTables, out_dir: str) -> FeedTables:
-    """Write the typed rows, salaries, bad lines and file summary as Parquet tables (replacing them) and read them back."""
+    """Write the typed rows, salaries, bad lines and file summary as Parquet tables (replacing them) and read them back.
+
+    The lines are parsed once for all four tables.
+    """
     spark = tables.postings.sparkSession
     paths = {name: f"{out_dir}/{name}" for name in ("postings", "salaries", "bad_lines", "files")}
-    for name, df in (
-        ("postings", tables.postings),
-        ("salaries", tables.salaries),
-        ("bad_lines", tables.bad_lines),
-        ("files", tables.files),
-    ):
-        df.write.mode("overwrite").parquet(paths[name])
+    tables.persist()
+    try:
+        for name in paths:
+            getattr(tables, name).write.mode("overwrite").parquet(paths[name])
+    finally:
+        tables.release()
     return FeedTables(**{name: spark.read.parquet(path) for name, path in paths.items()})
