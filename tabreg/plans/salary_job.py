@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.numeric import truncate_to_int
 from tabreg.operators import evaluate, prepare, split, tuning
+from tabreg.session import shared_dir, spread
 from tabreg.sources import tables
 from tabreg.sources.csv import write_single_csv
 from tabreg.spec import EXPORT_KEY, POSTINGS, TableSpec
@@ -48,9 +49,9 @@ class SalaryJob:
         """The job over the Parquet tables of a folder."""
         return cls(
             spark=spark,
-            postings=tables.read_postings(spark, data_dir, "job_postings"),
+            postings=spread(tables.read_postings(spark, data_dir, "job_postings")),
             labels=tables.read_salaries(spark, data_dir),
-            to_price=tables.read_postings(spark, data_dir, "open_postings"),
+            to_price=spread(tables.read_postings(spark, data_dir, "open_postings")),
             settings=tuning.settings_from_grid(tables.read_grid(spark, data_dir)),
             **kwargs,
         )
@@ -67,8 +68,15 @@ class SalaryJob:
 
     @cached_property
     def split(self) -> DataFrame:
-        """The training table with ``side`` and ``fit_side`` (key-hash split)."""
-        return split.hash_split(self.training_table(), self.spec)
+        """The training table with ``side`` and ``fit_side`` (key-hash split).
+
+        It is read by the search, the refit and the evaluation, so it is written
+        once to the session's checkpoint folder: later passes read that table
+        instead of repeating the scans and the label join, and a lost executor
+        does not send them back to the raw inputs.
+        """
+        shared_dir(self.spark)
+        return split.hash_split(self.training_table(), self.spec).checkpoint(eager=True)
 
     def persist_split(self) -> DataFrame:
         """Keep the split table on executors while the model is tuned; released by :meth:`release`."""
