@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tabreg.plans import queries
@@ -14,10 +16,14 @@ TABLES = ("job_postings", "posting_salaries", "open_postings", "tuning_grid", "f
 STATEMENTS = statements()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_reference_sql(spark, sf_medium, name):
-    df = getattr(queries, name)(spark, sf_medium)
-    expected = duckdb_rows(STATEMENTS[name], sf_medium, TABLES)
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables")
+    df = getattr(queries, name)(spark, data_dir)
+    expected = duckdb_rows(STATEMENTS[name], data_dir, TABLES)
     got = df.collect()
     assert len(got) == len(expected)
     assert as_multiset(got) == as_multiset(expected)
