@@ -116,6 +116,16 @@ class GridResult:
         return spark.createDataFrame(rows, "candidate_id int, term string, weight double")
 
 
+# Rows per partition of the persisted model inputs: each fit reads them once per
+# candidate, so small inputs gain from few, larger tasks and big inputs keep many.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def partitions_for(rows: int, available: int) -> int:
+    """Partitions for ``rows`` model rows: one per ``ROWS_PER_PARTITION``, at most ``available``."""
+    return max(1, min(available, -(-rows // ROWS_PER_PARTITION)))
+
+
 def fit_candidates(
     vectors: DataFrame, settings: list[Setting], spec: TableSpec = POSTINGS, parallelism: int = DEFAULT_PARALLELISM
 ) -> list[LinearWeights]:
@@ -146,21 +156,31 @@ def grid_search(
     """
     columns = [*spec.categorical, *spec.numeric, spec.label, "fit_side"]
     rows = split.where(F.col("fit_side").isNotNull()).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    persisted = [rows]
     try:
+        parts = partitions_for(rows.count(), rows.rdd.getNumPartitions())
         fit_rows = rows.where(F.col("fit_side") == FIT)
-        validation_rows = rows.where(F.col("fit_side") == VALIDATION)
         vocabulary = Vocabulary.fit(fit_rows, spec)
-        vectors = assembled(vocabulary.encode(fit_rows), spec).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # Fill the cache once before the concurrent fits read it.
-            if vectors.count() == 0:
-                raise ValueError("cannot fit a model on no rows")
-            weights = fit_candidates(vectors, settings, spec, parallelism)
-        finally:
-            vectors.unpersist()
-        rmse = validation_rmse(vocabulary.encode(validation_rows), weights, spec)
+
+        def kept(df: DataFrame) -> DataFrame:
+            out = df.persist(StorageLevel.MEMORY_AND_DISK)
+            persisted.append(out)
+            return out
+
+        vectors = kept(assembled(vocabulary.encode(fit_rows), spec))
+        # Fill the cache once, in parallel, before the concurrent fits read it;
+        # the fits then read the cached blocks in ``parts`` tasks each.
+        if vectors.count() == 0:
+            raise ValueError("cannot fit a model on no rows")
+        weights = fit_candidates(vectors.coalesce(parts), settings, spec, parallelism)
+        # Codes are looked up once per validation row; the cached doubles then
+        # feed every candidate's error in one aggregation.
+        validation_rows = rows.where(F.col("fit_side") == VALIDATION)
+        validation = kept(vocabulary.encode(validation_rows).select(*spec.features, spec.label))
+        rmse = validation_rmse(validation, weights, spec)
     finally:
-        rows.unpersist()
+        for df in persisted:
+            df.unpersist()
     return GridResult(settings=settings, weights=weights, validation_rmse=rmse, vocabulary=vocabulary)
 
 
