@@ -61,3 +61,22 @@ def evaluation_report(scored: DataFrame, prediction: str = "prediction", label:
 
 def with_relative_error(scored: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
     return scored.withColumn("relative_error", relative_error(prediction, label))
+
+
+def segment_errors(scored: DataFrame, columns: tuple[str, ...], prediction: str = "prediction", label: str = "label") -> DataFrame:
+    """Accuracy per category value: where the model is good and where it is weak.
+
+    One row per (column, value) of the given columns: rows, mean label, mean
+    prediction, RMSE and mean relative error.  The columns are stacked so one
+    aggregation serves all of them; a hot value is combined before the shuffle.
+    """
+    p, y = F.col(prediction), F.col(label)
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
+    stacked = scored.select(pairs.alias("pair"), p.alias("_p"), y.alias("_y")).select("pair.column", "pair.value", "_p", "_y")
+    return stacked.groupBy("column", "value").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("_y").alias("mean_label"),
+        F.avg("_p").alias("mean_prediction"),
+        F.sqrt(F.avg(F.pow(F.col("_p") - F.col("_y"), 2))).alias("rmse"),
+        F.avg(relative_error(F.col("_p"), F.col("_y"))).alias("mean_relative_error"),
+    )

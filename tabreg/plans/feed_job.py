@@ -122,3 +122,21 @@ def feed_salary_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "feed-salary-predictions")
     job.run(path, overwrite=True)
     return read_csv(spark, path, PREDICTION_SCHEMA)
+
+
+def drop_lateness(files: DataFrame) -> DataFrame:
+    """Per drop date and kind: files, repeat deliveries and how late the first deliveries came."""
+    return files.groupBy("drop_date", "kind").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.col("deliveries") - 1).cast("bigint").alias("repeat_deliveries"),
+        F.min("hours_late").alias("min_hours_late"),
+        F.avg("hours_late").alias("mean_hours_late"),
+        F.max("hours_late").alias("max_hours_late"),
+        F.sum("bad_lines").cast("bigint").alias("bad_lines"),
+        F.sum("data_lines").cast("bigint").alias("data_lines"),
+    )
+
+
+def feed_drop_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lateness and quality of drop files per drop date and kind, for alerting on late or broken feeds."""
+    return drop_lateness(feed.load_feed(_lines(spark, data_dir)).files)

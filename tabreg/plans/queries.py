@@ -207,6 +207,12 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return SalaryJob.from_tables(spark, data_dir).evaluation_report()
 
 
+def holdout_segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy of the tuned model per category value (rows, mean label and prediction, RMSE, mean relative error)."""
+    job = SalaryJob.from_tables(spark, data_dir)
+    return evaluate.segment_errors(job.holdout_scored_with_categories(), POSTINGS.categorical)
+
+
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 1% Bernoulli sample of the scored hold-out rows."""
     return splits.bernoulli_sample(score_holdout(spark, data_dir), 0.01)
@@ -351,3 +357,4 @@ current_labels_upsert = feed_job.current_labels_upsert
 current_open_postings = feed_job.current_open_postings
 feed_training_table = feed_job.feed_training_table
 feed_salary_model_job = feed_job.feed_salary_model_job
+feed_drop_lateness = feed_job.feed_drop_lateness

@@ -114,6 +114,12 @@ class SalaryJob:
         scored = self.model.score(holdout, normalize_categories=False, spec=self.spec)
         return scored.select(self.spec.key, self.spec.label, "prediction")
 
+    def holdout_scored_with_categories(self) -> DataFrame:
+        """Hold-out rows with their (normalised) categories, label and prediction."""
+        holdout = self.split.where(F.col("side") == split.HOLDOUT)
+        scored = self.model.score(holdout, normalize_categories=False, spec=self.spec)
+        return scored.select(*self.spec.categorical, self.spec.label, "prediction")
+
     def evaluation_report(self) -> DataFrame:
         return evaluate.evaluation_report(self.holdout_scored(), label=self.spec.label)
 

@@ -110,3 +110,22 @@ def test_grid_search_scores_match_direct_rmse_and_ties_go_first(spark):
 def test_best_index_prefers_lowest_then_earliest():
     result = GridResult(settings=[], weights=[], validation_rmse=[3.0, 1.0, 1.0, None], vocabulary=None)
     assert result.best_index == 1
+
+
+def test_segment_errors_match_pandas(spark):
+    import pandas as pd
+
+    rows = [("a", "x", 100.0, 110.0), ("a", "y", 200.0, 180.0), ("b", "x", 50.0, 60.0), ("a", None, 150.0, 150.0)]
+    df = spark.createDataFrame(rows, "c1 string, c2 string, label double, prediction double")
+    got = {(r.column, r.value): r for r in evaluate.segment_errors(df, ("c1", "c2")).collect()}
+    pdf = pd.DataFrame(rows, columns=["c1", "c2", "label", "prediction"])
+    for column in ("c1", "c2"):
+        for value, group in pdf.groupby(column, dropna=False):
+            value = None if pd.isna(value) else value
+            r = got[(column, value)]
+            assert r.rows == len(group)
+            assert math.isclose(r.mean_label, group.label.mean())
+            assert math.isclose(r.rmse, math.sqrt(((group.prediction - group.label) ** 2).mean()))
+            rel = ((group.prediction - group.label).abs() / group.label).mean()
+            assert math.isclose(r.mean_relative_error, rel)
+    assert len(got) == 5
