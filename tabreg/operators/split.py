@@ -48,15 +48,16 @@ def hash_split(
 
 
 def random_split(df: DataFrame, weights: tuple[float, float] = (0.9, 0.1), seed: int = HOLDOUT_SEED) -> DataFrame:
-    """MLlib-style seeded random split, labelled with ``side``.
+    """Seeded random split, labelled with ``side``: each row independently lands on one side.
 
-    Each row lands independently on one side; membership depends on the input's
-    partitioning, as with ``DataFrame.randomSplit``.
+    One pass draws a seeded uniform number per row, so every row appears exactly
+    once (``DataFrame.randomSplit`` recomputes its input once per side and needs
+    it cached to stay disjoint).  As with MLlib's split, membership depends on
+    the input's partitioning.
     """
-    training, holdout = df.randomSplit(list(weights), seed=seed)
-    return training.withColumn("side", F.lit(TRAINING)).unionByName(
-        holdout.withColumn("side", F.lit(HOLDOUT))
-    )
+    training_share = weights[0] / (weights[0] + weights[1])
+    side = F.when(F.rand(seed) < F.lit(training_share), F.lit(TRAINING)).otherwise(F.lit(HOLDOUT))
+    return df.withColumn("side", side)
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ and returns a DataFrame.  They are thin: the work lives in the operators and in
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -292,8 +293,9 @@ def reference_random_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
     refitted winner on the hold-out.
     """
     job = SalaryJob.from_tables(spark, data_dir)
-    table = job.training_table()
-    training, holdout = table.randomSplit([0.9, 0.1], seed=1990)
+    sided = splits.random_split(job.training_table()).persist(StorageLevel.MEMORY_AND_DISK)
+    training = sided.where(F.col("side") == splits.TRAINING).drop("side")
+    holdout = sided.where(F.col("side") == splits.HOLDOUT).drop("side")
     # One indexer per column: each column's unseen values get that column's own size.
     indexers = [
         StringIndexer(inputCol=c, outputCol=encoded_name(c), handleInvalid="keep", stringOrderType="frequencyDesc")
