@@ -10,11 +10,18 @@ from __future__ import annotations
 from importlib import resources
 
 
-def statements() -> dict[str, str]:
-    """Job name to reference SQL text."""
+def data_statements() -> dict[str, str]:
+    """Job name to reference SQL text for the data jobs (exact results)."""
     folder = resources.files(__package__)
     return {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
         for entry in folder.iterdir()
         if entry.name.endswith(".sql")
     }
+
+
+def statements() -> dict[str, str]:
+    """Job name to reference SQL text for every job that has it."""
+    from tabreg.plans.sql.model import MODEL_STATEMENTS
+
+    return {**data_statements(), **MODEL_STATEMENTS}
