@@ -12,12 +12,15 @@ from importlib import resources
 
 def data_statements() -> dict[str, str]:
     """Job name to reference SQL text for the data jobs (exact results)."""
+    from tabreg.plans.sql.feed import FEED_STATEMENTS
+
     folder = resources.files(__package__)
-    return {
+    files = {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
         for entry in folder.iterdir()
         if entry.name.endswith(".sql")
     }
+    return {**files, **FEED_STATEMENTS}
 
 
 def statements() -> dict[str, str]:

@@ -83,7 +83,7 @@ class FeedStreamLoader:
             new_headers.select(*DELIVERY_COLUMNS).write.mode("overwrite").parquet(
                 self._batch_path("deliveries", batch_id)
             )
-            recorded = self.spark.read.parquet(self._batch_path("deliveries", batch_id))
+            recorded = self.spark.read.schema(DELIVERY_SCHEMA).parquet(self._batch_path("deliveries", batch_id))
             all_headers = known.unionByName(recorded)
             parsed = feed.parse_lines(lines, all_headers).persist()
             try:
