@@ -10,7 +10,7 @@ as merging them all at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,8 +43,35 @@ def merge_current(current: DataFrame, updates: DataFrame, key: str, value_column
     return latest_per_key(as_rows.select(*columns).unionByName(updates.select(*columns)), key, value_columns)
 
 
-def write_version(df: DataFrame, table_dir: str, version: int) -> str:
-    """Write one version of a current table to ``<table_dir>/version=<n>`` (replacing it) and return the path."""
-    path = f"{table_dir}/version={version:06d}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def read_current(spark: SparkSession, table_dir: str, schema: str) -> tuple[DataFrame, int]:
+    """The latest version of a current table under ``table_dir`` and its number (0 and no rows when none exists)."""
+    try:
+        versions = spark.read.schema(f"{schema}, version int").parquet(table_dir)
+    except Exception as error:  # the table has no version yet
+        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
+            raise
+        return spark.createDataFrame([], schema), 0
+    latest = versions.agg(F.max("version")).collect()[0][0]
+    if latest is None:
+        return spark.createDataFrame([], schema), 0
+    return versions.where(F.col("version") == latest).drop("version"), int(latest)
+
+
+def upsert(
+    spark: SparkSession, updates: DataFrame, table_dir: str, key: str, value_columns: tuple[str, ...]
+) -> DataFrame:
+    """Merge ``updates`` into the current table under ``table_dir`` and write it as the next version.
+
+    New keys are inserted and keys with a newer row are replaced.  Each merge
+    writes a new ``version=<n>`` folder, so a reader never sees a half-written
+    table and a failed merge leaves the previous version current; rerunning the
+    same merge rewrites the same version.  Returns the new version as read back.
+    """
+    schema = ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in updates.select(key, *value_columns, "drop_date").schema.fields
+    ) + ", source_line_id bigint"
+    current, version = read_current(spark, table_dir, schema)
+    merged = merge_current(current, updates, key, value_columns)
+    path = f"{table_dir}/version={version + 1}"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabreg.operators import prepare, tuning
-from tabreg.operators.upsert import latest_per_key, write_version
+from tabreg.operators.upsert import latest_per_key, upsert
 from tabreg.plans.salary_job import SalaryJob
 from tabreg.session import new_work_dir
 from tabreg.sources import feed, tables
@@ -65,24 +65,24 @@ def current_labels(loaded: feed.FeedTables) -> DataFrame:
     return latest_per_key(loaded.salaries, "jobId", ("salary",))
 
 
-def _write_current(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = write_version(df, new_work_dir(spark, name), 1)
-    return spark.read.parquet(path)
-
-
 def current_postings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting drops merged into a new current-postings table (latest version of each key)."""
     loaded = feed.load_feed(_lines(spark, data_dir))
-    return _write_current(spark, current_postings(loaded, "train_features"), "current-postings")
+    rows = loaded.postings.where(F.col("kind") == "train_features")
+    return upsert(spark, rows, new_work_dir(spark, "current-postings"), POSTINGS.key, POSTING_VALUES)
 
 
 def current_labels_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary drops merged into a new current-labels table; late and corrected salaries win."""
     loaded = feed.load_feed(_lines(spark, data_dir))
-    return _write_current(spark, current_labels(loaded), "current-labels")
+    return upsert(spark, loaded.salaries, new_work_dir(spark, "current-labels"), "jobId", ("salary",))
 
 
 def current_open_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open-posting drops merged into a new current table of postings to price."""
     loaded = feed.load_feed(_lines(spark, data_dir))
-    return _write_current(spark, current_postings(loaded, "test_features"), "current-open-postings")
+    rows = loaded.postings.where(F.col("kind") == "test_features")
+    return upsert(spark, rows, new_work_dir(spark, "current-open-postings"), POSTINGS.key, POSTING_VALUES)
 
 
 def training_table_from_current(postings: DataFrame, labels: DataFrame) -> DataFrame:
@@ -119,9 +119,9 @@ def feed_salary_job(spark: SparkSession, lines: DataFrame, grid: DataFrame) -> S
 def feed_salary_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune on the merged feed, evaluate, write the sorted predictions as one CSV file; returns its rows."""
     job = feed_salary_job(spark, _lines(spark, data_dir), tables.read_grid(spark, data_dir))
-    path = new_work_dir(spark, "feed-salary-predictions")
-    job.run(path, overwrite=True)
-    return read_csv(spark, path, PREDICTION_SCHEMA)
+    root = new_work_dir(spark, "feed-salary-job")
+    job.run(f"{root}/predictions", overwrite=True, reports_path=f"{root}/reports")
+    return read_csv(spark, f"{root}/predictions", PREDICTION_SCHEMA)
 
 
 def drop_lateness(files: DataFrame) -> DataFrame:

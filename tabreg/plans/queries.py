@@ -79,7 +79,10 @@ def normalize_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SalaryJob.from_tables(spark, data_dir).training_table()
+    """The model-ready table; the clean-posting and labelled-row counts are logged as it is built."""
+    job = SalaryJob.from_tables(spark, data_dir)
+    job.log_preparation_counts()
+    return job.training_table()
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,9 +279,9 @@ def csv_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job: tune, evaluate, write sorted predictions as CSV; returns the written file's rows."""
     job = SalaryJob.from_tables(spark, data_dir)
-    path = new_work_dir(spark, "salary-predictions")
-    job.run(path, overwrite=True)
-    return read_csv(spark, path, PREDICTION_SCHEMA)
+    root = new_work_dir(spark, "salary-job")
+    job.run(f"{root}/predictions", overwrite=True, reports_path=f"{root}/reports")
+    return read_csv(spark, f"{root}/predictions", PREDICTION_SCHEMA)
 
 
 # -- the stock MLlib evaluation ----------------------------------------------------

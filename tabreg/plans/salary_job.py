@@ -9,6 +9,7 @@ are the only values that come back to the Spark driver.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -23,6 +24,8 @@ from tabreg.sources import tables
 from tabreg.sources.csv import write_single_csv
 from tabreg.spec import EXPORT_KEY, POSTINGS, TableSpec
 
+LOG = logging.getLogger("tabreg.salary_job")
+
 
 @dataclass
 class SalaryJob:
@@ -162,6 +165,9 @@ class SalaryJob:
                 [("scoring_read", F.lit(True)), ("scoring_complete", _required_present(spec))],
             ),
         ]
+        if self.prepared:
+            # The training table was built upstream: only its own stages exist here.
+            passes = passes[2:]
         parts = []
         for df, stages in passes:
             counts = df.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in stages])
@@ -176,15 +182,43 @@ class SalaryJob:
 
     # -- the whole run -----------------------------------------------------
 
-    def run(self, output_path: str, overwrite: bool = True) -> DataFrame:
+    def log_preparation_counts(self) -> dict[str, int]:
+        """Log and return the clean-posting and labelled-row counts of the training table."""
+        counts = {} if self.prepared else {"postings_complete": prepare.complete_rows(self.postings, self.spec).count()}
+        counts["labelled"] = self.training_table().count()
+        for stage, rows in counts.items():
+            LOG.info("%s: %d rows", stage, rows)
+        return counts
+
+    def log_stage_counts(self, stages: tuple[str, ...] | None = None) -> dict[str, int]:
+        """Compute the stage counts (one small aggregation per input), log them and return them."""
+        counts = {r["stage"]: int(r["rows"]) for r in self.stage_counts().collect()}
+        for stage, rows in counts.items():
+            if stages is None or stage in stages:
+                LOG.info("%s: %d rows", stage, rows)
+        return counts
+
+    def run(self, output_path: str, overwrite: bool = True, reports_path: str | None = None) -> DataFrame:
         """Tune, evaluate and write the sorted predictions as one CSV file with a header.
 
-        Returns the evaluation report, already computed.  The output folder is
-        replaced on every run (a rerun or restart never appends).
+        The stage counts and the evaluation report are logged and, with
+        ``reports_path``, written there as Parquet tables (``stage_counts``,
+        ``evaluation_report``, ``grid_search``).  Returns the evaluation report,
+        already computed.  Outputs are replaced on every run, so a rerun or a
+        restart never appends.
         """
         self.persist_split()
         try:
-            report = self.spark.createDataFrame(self.evaluation_report().collect(), self.evaluation_report().schema)
+            counts = self.log_stage_counts()
+            report_rows = self.evaluation_report().collect()
+            report = self.spark.createDataFrame(report_rows, self.evaluation_report().schema)
+            LOG.info("hold-out evaluation: %s", report_rows[0].asDict() if report_rows else {})
+            if reports_path is not None:
+                mode = "overwrite" if overwrite else "errorifexists"
+                stage_rows = self.spark.createDataFrame(list(counts.items()), "stage string, rows bigint")
+                stage_rows.write.mode(mode).parquet(f"{reports_path}/stage_counts")
+                report.write.mode(mode).parquet(f"{reports_path}/evaluation_report")
+                self.grid.table(self.spark).write.mode(mode).parquet(f"{reports_path}/grid_search")
             write_single_csv(self.predictions(), output_path, overwrite=overwrite)
             return report
         finally:

@@ -179,3 +179,16 @@ def test_stream_with_restart_equals_batch_load(spark, tmp_path):
     assert sorted(loader.table("postings").collect()) == sorted(batch.postings.collect())
     assert sorted(loader.table("salaries").collect()) == sorted(batch.salaries.collect())
     assert sorted(loader.table("bad_lines").collect()) == sorted(batch.bad_lines.collect())
+
+
+def test_upserting_drops_into_a_versioned_table_equals_merging_all(spark, tmp_path):
+    from tabreg.operators.upsert import upsert
+
+    rows = [(f"K{i % 6}", f"v{i}", dt.date(2026, 10, 1 + i % 5), 2000 + i) for i in range(60)]
+    df = spark.createDataFrame(rows, "k string, v string, drop_date date, line_id bigint")
+    table = str(tmp_path / "current")
+    for day in range(1, 6):
+        current = upsert(spark, df.where(f"drop_date = date'2026-10-0{day}'"), table, "k", ("v",))
+    at_once = latest_per_key(df, "k", ("v",))
+    assert sorted(current.collect()) == sorted(at_once.collect())
+    assert sorted(os.listdir(table))[-1] == "version=5"
