@@ -14,6 +14,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOW_BITS = (1 << 33) - 1
+# Seed of the tie-breaker that spreads rows with equal keys over sort ranges.
+_TIE_SEED = 17
+
+
+def sorted_by(df: DataFrame, key: str) -> DataFrame:
+    """Ascending ``key`` order (code points for text); rows with equal keys in any order.
+
+    A seeded random tie-breaker is part of the sort key, so the range
+    partitioner can cut a very frequent key into several ranges instead of
+    sorting all its rows in one task.
+    """
+    return df.orderBy(F.col(key).asc(), F.rand(_TIE_SEED).asc())
 
 
 def with_position(df: DataFrame, key: str, name: str = "position") -> DataFrame:
@@ -22,7 +34,7 @@ def with_position(df: DataFrame, key: str, name: str = "position") -> DataFrame:
     Rows with equal keys take consecutive positions in any order.  Uses the
     session's checkpoint folder to fix the sorted partitions.
     """
-    ordered = df.orderBy(F.col(key).asc()).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = sorted_by(df, key).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumns(
         {"_part": F.shiftright(F.col("_mid"), 33), "_idx": F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))}
     ).checkpoint(eager=True)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.numeric import truncate_to_int
 from tabreg.operators import evaluate, prepare, split, tuning
+from tabreg.operators.order import sorted_by
 from tabreg.session import shared_dir, spread
 from tabreg.sources import tables
 from tabreg.sources.csv import write_single_csv
@@ -135,10 +136,11 @@ class SalaryJob:
     def predictions(self, normalize_categories: bool = True) -> DataFrame:
         """(JobId, salary int) sorted by JobId in code-point order; salary truncated toward zero."""
         priced = self.priced(normalize_categories)
-        return priced.select(
+        export = priced.select(
             F.col(self.spec.key).alias(EXPORT_KEY),
             truncate_to_int("prediction").alias("salary"),
-        ).orderBy(EXPORT_KEY)
+        )
+        return sorted_by(export, EXPORT_KEY)
 
     def stage_counts(self) -> DataFrame:
         """Rows at each stage: one aggregation pass per input, results stacked into (stage, rows)."""

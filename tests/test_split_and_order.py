@@ -52,3 +52,20 @@ def test_positions_follow_code_point_order_with_duplicates(spark):
     non_null = [k for k in ordered if k is not None]
     assert non_null == sorted(non_null, key=lambda s: [ord(c) for c in s])
     assert ordered[: 30] == [None] * 30
+
+
+def test_a_hot_key_is_sorted_in_several_tasks(spark):
+    from tabreg.operators.order import sorted_by
+
+    rows = [("HOT",)] * 3000 + [(f"K{i:04d}",) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string").repartition(6)
+    # Keep the sort's own ranges: adaptive execution would merge these tiny partitions.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ordered = sorted_by(df, "k")
+        per_task = ordered.withColumn("p", F.spark_partition_id()).where("k = 'HOT'").groupBy("p").count().collect()
+        keys = [r.k for r in ordered.collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(per_task) > 1
+    assert keys == sorted(keys)
