@@ -76,24 +76,20 @@ class Vocabulary:
     ) -> "Vocabulary":
         """Learn the vocabularies of ``spec.categorical`` from ``df``.
 
-        The small aggregated table is cached.  Labels are collected only when
-        the total entry count is at most ``max_collected``; otherwise only the
-        per-column sizes come back to the Spark driver.
+        The aggregated table is cached; its per-column sizes come back to the
+        Spark driver first, and the labels only when the total entry count is
+        at most ``max_collected``.
         """
         columns = spec.categorical
         table = learn_vocabulary(df, columns).cache()
-        rows = table.select("column", "value", "rank").limit(max_collected + 1).collect()
-        labels = None
+        counted = table.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()
         sizes = {c: 0 for c in columns}
-        if len(rows) <= max_collected:
-            for r in rows:
-                sizes[r["column"]] += 1
+        sizes.update({r["column"]: int(r["n"]) for r in counted})
+        labels = None
+        if sum(sizes.values()) <= max_collected:
             labels = {c: [None] * sizes[c] for c in columns}
-            for r in rows:
+            for r in table.select("column", "value", "rank").collect():
                 labels[r["column"]][r["rank"]] = r["value"]
-        else:
-            counted = table.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()
-            sizes.update({r["column"]: int(r["n"]) for r in counted})
         return cls(columns=columns, table=table, sizes=sizes, labels=labels)
 
     def release(self) -> None:
