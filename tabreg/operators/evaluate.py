@@ -80,3 +80,31 @@ def segment_errors(scored: DataFrame, columns: tuple[str, ...], prediction: str
         F.sqrt(F.avg(F.pow(F.col("_p") - F.col("_y"), 2))).alias("rmse"),
         F.avg(relative_error(F.col("_p"), F.col("_y"))).alias("mean_relative_error"),
     )
+
+
+def prediction_drift(priced: DataFrame, holdout: DataFrame, columns: tuple[str, ...], prediction: str = "prediction") -> DataFrame:
+    """Per category value: mean prediction on the postings to price against the hold-out rows.
+
+    Both sides are stacked into (column, value) and aggregated separately
+    (partial aggregation before each shuffle); the two small results are then
+    joined.  ``shift`` is the difference of the means, null where a value
+    occurs on one side only.
+    """
+
+    def per_value(df: DataFrame, side: str) -> DataFrame:
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
+        stacked = df.select(pairs.alias("pair"), F.col(prediction).alias("_p")).select("pair.column", "pair.value", "_p")
+        return stacked.groupBy("column", "value").agg(
+            F.count(F.lit(1)).alias(f"{side}_rows"), F.avg("_p").alias(f"{side}_mean_prediction")
+        )
+
+    joined = per_value(priced, "open").join(per_value(holdout, "holdout"), on=["column", "value"], how="full_outer")
+    return joined.withColumn("shift", F.col("open_mean_prediction") - F.col("holdout_mean_prediction")).select(
+        "column",
+        "value",
+        F.coalesce(F.col("open_rows"), F.lit(0)).alias("open_rows"),
+        "open_mean_prediction",
+        F.coalesce(F.col("holdout_rows"), F.lit(0)).alias("holdout_rows"),
+        "holdout_mean_prediction",
+        "shift",
+    )

@@ -187,3 +187,38 @@ def unseen_categories(scoring: DataFrame, vocabulary: DataFrame, spec: TableSpec
         .agg(F.sum("n").cast("bigint").alias("rows"))
     )
     return unseen.join(raw_missing, on="column", how="left").select("column", "value", "rows", "raw_rows")
+
+
+def vocabulary_coverage(scoring: DataFrame, vocabulary: DataFrame, spec: TableSpec = POSTINGS) -> DataFrame:
+    """Per category column: how many rows to price have a known value, looked up as given and normalised.
+
+    One row per column: rows, known_as_given, known_normalized and their
+    shares.  Distinct raw values are counted first, so the joins with the
+    vocabulary table see distinct values only.
+    """
+    raw_counts = (
+        stack_columns(scoring, spec.categorical)
+        .groupBy("column", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("norm", normalize("value"))
+    )
+    raw_known = vocabulary.select(
+        F.col("column").alias("_raw_column"), F.col("value").alias("_raw_value"), F.lit(True).alias("raw_hit")
+    )
+    norm_known = vocabulary.select(
+        F.col("column").alias("_norm_column"), F.col("value").alias("_norm_value"), F.lit(True).alias("norm_hit")
+    )
+    both = raw_counts.join(
+        raw_known, (F.col("column") == F.col("_raw_column")) & (F.col("value") == F.col("_raw_value")), "left"
+    ).join(norm_known, (F.col("column") == F.col("_norm_column")) & (F.col("norm") == F.col("_norm_value")), "left")
+    totals = both.groupBy("column").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("raw_hit"), F.col("n"))), F.lit(0)).cast("bigint").alias("known_as_given"),
+        F.coalesce(F.sum(F.when(F.col("norm_hit"), F.col("n"))), F.lit(0)).cast("bigint").alias("known_normalized"),
+    )
+    return totals.withColumns(
+        {
+            "share_as_given": F.col("known_as_given") / F.col("rows"),
+            "share_normalized": F.col("known_normalized") / F.col("rows"),
+        }
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabreg.functions.numeric import truncate_to_int
-from tabreg.functions.text import is_normalized
+from tabreg.functions.text import is_normalized, normalize
 from tabreg.operators import evaluate, prepare, quality
 from tabreg.operators import split as splits
 from tabreg.operators.encode import Vocabulary, feature_array, learn_vocabulary
@@ -217,6 +217,22 @@ def holdout_segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.segment_errors(job.holdout_scored_with_categories(), POSTINGS.categorical)
 
 
+def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted salary per category value on the postings to price against the hold-out rows."""
+    job = SalaryJob.from_tables(spark, data_dir)
+    priced = job.model.score(job.scoring_postings(), True).withColumns(
+        {c: normalize(c) for c in POSTINGS.categorical}
+    )
+    return evaluate.prediction_drift(priced, job.holdout_scored_with_categories(), POSTINGS.categorical)
+
+
+def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rows to price whose category values the training vocabularies know, as given and normalised."""
+    job = SalaryJob.from_tables(spark, data_dir)
+    vocabulary = learn_vocabulary(_training_side(job), POSTINGS.categorical)
+    return quality.vocabulary_coverage(job.scoring_postings(), vocabulary)
+
+
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 1% Bernoulli sample of the scored hold-out rows."""
     return splits.bernoulli_sample(score_holdout(spark, data_dir), 0.01)

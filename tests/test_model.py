@@ -129,3 +129,23 @@ def test_segment_errors_match_pandas(spark):
             rel = ((group.prediction - group.label).abs() / group.label).mean()
             assert math.isclose(r.mean_relative_error, rel)
     assert len(got) == 5
+
+
+def test_prediction_drift_compares_means_per_value(spark):
+    priced = spark.createDataFrame([("a", 10.0), ("a", 20.0), ("b", 5.0)], "c string, prediction double")
+    holdout = spark.createDataFrame([("a", 12.0), ("z", 1.0)], "c string, prediction double")
+    got = {r.value: r for r in evaluate.prediction_drift(priced, holdout, ("c",)).collect()}
+    assert (got["a"].open_rows, got["a"].open_mean_prediction, got["a"].holdout_rows, got["a"].shift) == (2, 15.0, 1, 3.0)
+    assert (got["b"].holdout_rows, got["b"].shift) == (0, None)
+    assert (got["z"].open_rows, got["z"].holdout_mean_prediction) == (0, 1.0)
+
+
+def test_vocabulary_coverage_counts_known_rows(spark):
+    from tabreg.operators.quality import vocabulary_coverage
+
+    spec = TableSpec(key="k", categorical=("c",), numeric=(), required=("k",), label="y", raw_label="y")
+    vocab = spark.createDataFrame([("c", "a", 3, 0), ("c", "b", 1, 1)], "column string, value string, rows bigint, rank int")
+    rows = spark.createDataFrame([("1", "a"), ("2", " A "), ("3", "b"), ("4", "new"), ("5", None)], "k string, c string")
+    r = vocabulary_coverage(rows, vocab, spec).collect()[0]
+    assert (r.rows, r.known_as_given, r.known_normalized) == (5, 2, 3)
+    assert math.isclose(r.share_normalized, 0.6)
