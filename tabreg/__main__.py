@@ -4,7 +4,9 @@
     spark-submit --py-files tabreg.zip -m tabreg feed --input /data/salaries --output /shared/out/run-1
 
 ``--input`` holds the Parquet tables (``job_postings``, ``posting_salaries``,
-``open_postings`` and ``tuning_grid``; ``feed_lines`` for the feed form).  The
+``open_postings`` and ``tuning_grid``; ``feed_lines`` for the feed form), or for
+the CSV form the files ``job_postings.csv``, ``posting_salaries.csv`` and
+``open_postings.csv`` with headers (the 20 standard settings are tuned).  The
 sorted predictions go to ``<output>/predictions`` as one CSV file; stage counts,
 the evaluation report and the search results go to ``<output>/reports``.
 Outputs are replaced on every run.
@@ -24,8 +26,10 @@ from tabreg.sources import tables
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tabreg", description="Tune, evaluate and apply the salary model.")
-    parser.add_argument("source", choices=("tables", "feed"), help="posting tables, or the raw CSV feed lines")
-    parser.add_argument("--input", required=True, help="folder of input Parquet tables")
+    parser.add_argument(
+        "source", choices=("tables", "csv", "feed"), help="Parquet posting tables, CSV files, or the raw feed lines"
+    )
+    parser.add_argument("--input", required=True, help="folder of inputs")
     parser.add_argument("--output", required=True, help="folder for predictions and reports")
     parser.add_argument("--parallelism", type=int, default=8, help="candidate models fitted at the same time")
     args = parser.parse_args(argv)
@@ -35,6 +39,14 @@ def main(argv: list[str] | None = None) -> None:
     try:
         if args.source == "tables":
             job = SalaryJob.from_tables(spark, args.input, parallelism=args.parallelism)
+        elif args.source == "csv":
+            job = SalaryJob.from_csv(
+                spark,
+                f"{args.input}/job_postings.csv",
+                f"{args.input}/posting_salaries.csv",
+                f"{args.input}/open_postings.csv",
+                parallelism=args.parallelism,
+            )
         else:
             job = feed_salary_job(spark, tables.read_feed(spark, args.input), tables.read_grid(spark, args.input))
             job.parallelism = args.parallelism

@@ -56,6 +56,11 @@ def incomplete_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.unionByName(open_)
 
 
+def salary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All salary labels with their declared schema, as given (no filter)."""
+    return tables.read_salaries(spark, data_dir)
+
+
 def positive_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.positive_labels(tables.read_salaries(spark, data_dir))
 

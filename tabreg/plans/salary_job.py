@@ -22,8 +22,8 @@ from tabreg.operators import evaluate, prepare, split, tuning
 from tabreg.operators.order import sorted_by
 from tabreg.session import shared_dir, spread
 from tabreg.sources import tables
-from tabreg.sources.csv import write_single_csv
-from tabreg.spec import EXPORT_KEY, POSTINGS, TableSpec
+from tabreg.sources.csv import read_csv, write_single_csv
+from tabreg.spec import EXPORT_KEY, POSTING_SCHEMA, POSTINGS, SALARY_SCHEMA, TableSpec
 
 LOG = logging.getLogger("tabreg.salary_job")
 
@@ -60,6 +60,29 @@ class SalaryJob:
             **kwargs,
         )
 
+    @classmethod
+    def from_csv(
+        cls,
+        spark: SparkSession,
+        postings_path: str,
+        salaries_path: str,
+        to_price_path: str,
+        settings: list[tuning.Setting] | None = None,
+        **kwargs,
+    ) -> "SalaryJob":
+        """The job over CSV files with headers: labelled postings, their salaries and postings to price.
+
+        Each file is read with its declared schema, columns bound by header name.
+        """
+        return cls(
+            spark=spark,
+            postings=spread(read_csv(spark, postings_path, POSTING_SCHEMA)),
+            labels=read_csv(spark, salaries_path, SALARY_SCHEMA),
+            to_price=spread(read_csv(spark, to_price_path, POSTING_SCHEMA)),
+            settings=settings if settings is not None else tuning.default_settings(),
+            **kwargs,
+        )
+
     # -- preparation -------------------------------------------------------
 
     def training_table(self) -> DataFrame:

@@ -90,3 +90,22 @@ def test_scoring_keeps_every_complete_posting_and_raw_mode_differs(spark, sf_sma
     diff = queries.normalization_mode_diff(spark, sf_small)
     changed = diff.where(F.col("salary_normalized") != F.col("salary_raw")).count()
     assert changed > 0
+
+
+def test_job_from_csv_files_prices_like_the_job_from_tables(spark, sf_small, work_dir):
+    from tabreg.sources import tables
+    from tabreg.sources.csv import write_csv
+
+    paths = {}
+    for name, df in (
+        ("postings", tables.read_postings(spark, sf_small, "job_postings")),
+        ("salaries", tables.read_salaries(spark, sf_small)),
+        ("open", tables.read_postings(spark, sf_small, "open_postings")),
+    ):
+        paths[name] = os.path.join(work_dir, name)
+        write_csv(df, paths[name], single_file=False)
+    settings = SalaryJob.from_tables(spark, sf_small).settings
+    from_csv = SalaryJob.from_csv(spark, paths["postings"], paths["salaries"], paths["open"], settings)
+    from_tables = SalaryJob.from_tables(spark, sf_small)
+    assert from_csv.grid.best == from_tables.grid.best
+    assert sorted(from_csv.predictions().collect()) == sorted(from_tables.predictions().collect())
