@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tabreg.operators import evaluate
 from tabreg.operators.regression import Setting, fit_linear
