@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import math
 
-
 from tabreg.functions.numeric import hash_bucket, relative_error, truncate_to_int
 from tabreg.functions.text import is_normalized, normalize
 
