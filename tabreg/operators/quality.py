@@ -222,3 +222,34 @@ def vocabulary_coverage(scoring: DataFrame, vocabulary: DataFrame, spec: TableSp
             "share_normalized": F.col("known_normalized") / F.col("rows"),
         }
     )
+
+
+# Labels at least this many times above, or this many times below, their
+# segment's median salary are reported as suspicious.
+OUTLIER_FACTOR = 5.0
+
+
+def label_outliers(
+    training: DataFrame,
+    segment: tuple[str, ...] = ("jobType", "degree"),
+    factor: float = OUTLIER_FACTOR,
+    label: str = "label",
+    key: str = "jobId",
+) -> DataFrame:
+    """Training rows whose label is far from the median label of their segment.
+
+    The median per segment is an approximate percentile, an aggregation that
+    combines partial sketches before its shuffle, so a hot segment costs one
+    sketch per task.  The per-segment table is small (one row per segment) and
+    is joined back to the rows.  Nothing is removed: this only reports.
+    """
+    medians = training.groupBy(*segment).agg(
+        F.percentile_approx(F.col(label), 0.5, 10_000).alias("segment_median"),
+        F.count(F.lit(1)).alias("segment_rows"),
+    )
+    scored = training.select(key, *segment, label).join(medians, on=list(segment), how="inner")
+    ratio = F.try_divide(F.col(label), F.col("segment_median"))
+    flagged = scored.withColumn("ratio", ratio).where(
+        (F.col("ratio") >= F.lit(factor)) | (F.col("ratio") <= F.lit(1.0 / factor))
+    )
+    return flagged.select(key, *segment, label, "segment_median", "segment_rows", "ratio")

@@ -367,6 +367,11 @@ def key_case_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def label_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows whose salary is at least five times above or below the median of its job type and degree."""
+    return quality.label_outliers(training_table(spark, data_dir))
+
+
 def category_value_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.category_value_variants(training_postings(spark, data_dir), scoring_postings(spark, data_dir))
 

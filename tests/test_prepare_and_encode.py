@@ -113,3 +113,16 @@ def test_large_vocabulary_falls_back_to_joins(spark):
     assert vocab.labels is None and vocab.sizes == {"c": 7}
     got = {r.c: r.cVec for r in vocab.encode(train).collect()}
     assert sorted(got.values()) == [0.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
+
+
+def test_label_outliers_flag_far_labels_only(spark):
+    from tabreg.operators.quality import label_outliers
+
+    rows = [(f"j{i}", "senior", "master", 100.0 + i) for i in range(9)]
+    rows += [("big", "senior", "master", 1040.0), ("tiny", "senior", "master", 10.0)]
+    rows += [(f"k{i}", "junior", "none", 50.0) for i in range(5)]
+    df = spark.createDataFrame(rows, "jobId string, jobType string, degree string, label double")
+    got = {r.jobId: r for r in label_outliers(df).collect()}
+    assert set(got) == {"big", "tiny"}
+    assert got["big"].segment_median == 104.0 and got["big"].segment_rows == 11
+    assert abs(got["big"].ratio - 1040.0 / 104.0) < 1e-12
