@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabreg.operators.order import with_position
 from tabreg.spec import POSTINGS, TableSpec, encoded_name
 
 # Largest number of vocabulary entries (all columns together) that is collected
@@ -30,12 +32,20 @@ MAX_COLLECTED_ENTRIES = 500_000
 VOCABULARY_SCHEMA = "column string, value string, rows bigint, rank int"
 
 
-def learn_vocabulary(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+# Largest number of distinct values of one column that is ranked by a window
+# (all values of a column in one task).  Larger columns are ranked by a
+# distributed sort instead.
+MAX_WINDOW_VALUES = 1_000_000
+
+
+def learn_vocabulary(df: DataFrame, columns: tuple[str, ...], max_window_values: int = MAX_WINDOW_VALUES) -> DataFrame:
     """One row per (column, distinct non-null value): rows carrying it and its rank.
 
     The columns are stacked into (column, value) pairs so that one scan and one
-    aggregation serve all of them; the window that ranks values only sees the
-    aggregated counts.
+    aggregation serve all of them.  The (small) counts are kept cached and
+    their per-column sizes checked: columns up to ``max_window_values`` values
+    are ranked by a window per column; beyond it, the counts are range-sorted
+    across tasks and each rank is a global position minus its column's first.
     """
     if not columns:
         return df.sparkSession.createDataFrame([], VOCABULARY_SCHEMA)
@@ -48,9 +58,18 @@ def learn_vocabulary(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
         .where(F.col("value").isNotNull())
         .groupBy("column", "value")
         .agg(F.count(F.lit(1)).alias("rows"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    order = Window.partitionBy("column").orderBy(F.col("rows").desc(), F.col("value").asc())
-    return counts.withColumn("rank", (F.row_number().over(order) - 1).cast("int"))
+    largest = counts.groupBy("column").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).collect()[0][0] or 0
+    if largest <= max_window_values:
+        order = Window.partitionBy("column").orderBy(F.col("rows").desc(), F.col("value").asc())
+        return counts.withColumn("rank", (F.row_number().over(order) - 1).cast("int"))
+    order = [F.col("column").asc(), F.col("rows").desc(), F.col("value").asc()]
+    positioned = with_position(counts, None, "_position", order=order)
+    starts = positioned.groupBy("column").agg(F.min("_position").alias("_start"))
+    # One row per categorical column: a bounded broadcast.
+    ranked = positioned.join(F.broadcast(starts), on="column")
+    return ranked.select("column", "value", "rows", (F.col("_position") - F.col("_start")).cast("int").alias("rank"))
 
 
 @dataclass

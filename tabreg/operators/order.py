@@ -10,7 +10,7 @@ starting position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOW_BITS = (1 << 33) - 1
@@ -28,13 +28,17 @@ def sorted_by(df: DataFrame, key: str) -> DataFrame:
     return df.orderBy(F.col(key).asc(), F.rand(_TIE_SEED).asc())
 
 
-def with_position(df: DataFrame, key: str, name: str = "position") -> DataFrame:
-    """Add ``name`` (bigint from 0): the row's place in ascending ``key`` order.
+def with_position(df: DataFrame, key: str | None, name: str = "position", order: list[Column] | None = None) -> DataFrame:
+    """Add ``name`` (bigint from 0): the row's place in ascending ``key`` order (or in ``order``).
 
-    Rows with equal keys take consecutive positions in any order.  Uses the
-    session's checkpoint folder to fix the sorted partitions.
+    Rows that tie take consecutive positions in any order.  Uses the session's
+    checkpoint folder to fix the sorted partitions.
     """
-    ordered = sorted_by(df, key).withColumn("_mid", F.monotonically_increasing_id())
+    if order is None:
+        ordered = sorted_by(df, key)
+    else:
+        ordered = df.orderBy(*order, F.rand(_TIE_SEED).asc())
+    ordered = ordered.withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumns(
         {"_part": F.shiftright(F.col("_mid"), 33), "_idx": F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))}
     ).checkpoint(eager=True)

@@ -126,3 +126,12 @@ def test_label_outliers_flag_far_labels_only(spark):
     assert set(got) == {"big", "tiny"}
     assert got["big"].segment_median == 104.0 and got["big"].segment_rows == 11
     assert abs(got["big"].ratio - 1040.0 / 104.0) < 1e-12
+
+
+def test_large_columns_are_ranked_by_a_distributed_sort(spark):
+    rows = [(f"k{i}", f"v{i % 37:02d}", f"w{i % 5}") for i in range(400)] + [("x", "v00", None), ("y", None, "w1")]
+    df = spark.createDataFrame(rows, "k string, a string, b string")
+    windowed = sorted(learn_vocabulary(df, ("a", "b")).collect())
+    distributed = sorted(learn_vocabulary(df, ("a", "b"), max_window_values=3).collect())
+    assert distributed == windowed
+    assert sorted(r.rank for r in windowed if r.column == "a") == list(range(37))
