@@ -27,9 +27,16 @@ from tabreg.spec import DEFAULT_GRID, POSTINGS, TableSpec
 DEFAULT_PARALLELISM = 8
 
 
+# Most candidate settings a search accepts: each one is a model fitted from the
+# Spark driver, so the grid is small by nature; a larger table is refused.
+MAX_SETTINGS = 1_000
+
+
 def settings_from_grid(grid: DataFrame) -> list[Setting]:
-    """Read the (small, fixed) tuning grid table into settings, in candidate order."""
-    rows = grid.orderBy("candidate_id").collect()
+    """Read the tuning grid table into settings, in candidate order (at most ``MAX_SETTINGS``)."""
+    rows = grid.orderBy("candidate_id").limit(MAX_SETTINGS + 1).collect()
+    if len(rows) > MAX_SETTINGS:
+        raise ValueError(f"the tuning grid has more than {MAX_SETTINGS} settings")
     return [
         Setting(
             reg_param=float(r["reg_param"]),
