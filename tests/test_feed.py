@@ -192,3 +192,50 @@ def test_upserting_drops_into_a_versioned_table_equals_merging_all(spark, tmp_pa
     at_once = latest_per_key(df, "k", ("v",))
     assert sorted(current.collect()) == sorted(at_once.collect())
     assert sorted(os.listdir(table))[-1] == "version=5"
+
+
+def test_stream_prices_each_open_posting_once_like_the_batch_scorer(spark, tmp_path):
+    from tabreg.functions.numeric import truncate_to_int
+    from tabreg.operators.regression import Setting
+    from tabreg.operators.split import hash_split
+    from tabreg.operators.tuning import refit
+    from tabreg.spec import POSTINGS
+
+    # Made-up training rows: salary grows with experience and seniority.
+    levels = ["junior", "senior", "lead"]
+    training = spark.createDataFrame(
+        [
+            (f"job{i}", f"org{i % 3}", levels[i % 3], "master", "math", "web", float(i % 20), float(i % 50),
+             60.0 + 3 * (i % 20) + 20 * (i % 3))
+            for i in range(300)
+        ],
+        "jobId string, companyId string, jobType string, degree string, major string, industry string, "
+        "yearsExperience double, milesFromMetropolis double, label double",
+    )
+    model = refit(hash_split(training, POSTINGS), Setting(0.01, 0.0, True))
+    open_lines = [
+        "jobId,companyId,jobType,degree,major,industry,yearsExperience,milesFromMetropolis",
+        "JOB30,ORG1, Senior ,MASTER,MATH,WEB,5,10",
+        "JOB31,NEWCO,LEAD,MASTER,MATH,WEB,12,0",
+    ]
+    rows = _feed_rows()
+    start = rows[-1][0]
+    rows += [(start + i + 1, "test_features_2026-10-06_000.csv", i + 1, t, T3) for i, t in enumerate(open_lines)]
+    landing, staging = str(tmp_path / "landing"), str(tmp_path / "staging")
+    os.makedirs(landing)
+    os.makedirs(staging)
+    loader = FeedStreamLoader(spark, str(tmp_path / "out"), model)
+    checkpoint = str(tmp_path / "checkpoint")
+    for i, (a, b) in enumerate(((0, 20), (20, len(rows)))):
+        _stage(spark, rows[a:b], staging, f"lines-{i}.parquet", 1_000_000 + i)
+        os.replace(os.path.join(staging, f"lines-{i}.parquet"), os.path.join(landing, f"lines-{i}.parquet"))
+        loader.start(feed_line_stream(spark, landing), checkpoint).awaitTermination()
+    priced = sorted(loader.table("predictions").collect())
+    batch = feed.load_feed(spark.createDataFrame(rows, FEED_SCHEMA)).postings.where("kind = 'test_features'")
+    expected = sorted(
+        model.score(batch, normalize_categories=True)
+        .select("line_id", F.col("jobId").alias("JobId"), truncate_to_int("prediction").alias("salary"))
+        .collect()
+    )
+    assert priced == expected
+    assert [r.JobId for r in priced] == ["JOB20", "JOB30", "JOB31"]
