@@ -109,3 +109,22 @@ def test_job_from_csv_files_prices_like_the_job_from_tables(spark, sf_small, wor
     from_tables = SalaryJob.from_tables(spark, sf_small)
     assert from_csv.grid.best == from_tables.grid.best
     assert sorted(from_csv.predictions().collect()) == sorted(from_tables.predictions().collect())
+
+
+def test_whole_job_writes_report_tables(spark, sf_small, work_dir):
+    from tabreg.plans.feed_job import feed_salary_job
+    from tabreg.sources import tables
+
+    job = SalaryJob.from_tables(spark, sf_small)
+    job.run(os.path.join(work_dir, "tables", "predictions"), reports_path=os.path.join(work_dir, "tables", "reports"))
+    reports = os.path.join(work_dir, "tables", "reports")
+    stages = {r.stage: r.rows for r in spark.read.parquet(os.path.join(reports, "stage_counts")).collect()}
+    assert len(stages) == 9 and stages["training"] + stages["holdout"] == stages["labelled"]
+    assert spark.read.parquet(os.path.join(reports, "evaluation_report")).count() == 1
+    grid = spark.read.parquet(os.path.join(reports, "grid_search")).collect()
+    assert len(grid) == 20 and sum(r.is_best for r in grid) == 1
+
+    feed_job = feed_salary_job(spark, tables.read_feed(spark, sf_small), tables.read_grid(spark, sf_small))
+    feed_job.run(os.path.join(work_dir, "feed", "predictions"), reports_path=os.path.join(work_dir, "feed", "reports"))
+    feed_stages = spark.read.parquet(os.path.join(work_dir, "feed", "reports", "stage_counts")).collect()
+    assert sorted(r.stage for r in feed_stages) == ["holdout", "labelled", "scoring_complete", "scoring_read", "training"]
