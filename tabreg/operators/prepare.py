@@ -15,8 +15,9 @@ from tabreg.functions.text import normalize
 from tabreg.spec import POSTINGS, TableSpec
 
 
-def _all_present(columns: tuple[str, ...]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+def required_present(spec: TableSpec = POSTINGS) -> Column:
+    """True where every required field of ``spec`` is non-null."""
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.required])
 
 
 def complete_rows(postings: DataFrame, spec: TableSpec = POSTINGS) -> DataFrame:
@@ -25,7 +26,7 @@ def complete_rows(postings: DataFrame, spec: TableSpec = POSTINGS) -> DataFrame:
     Empty strings and white space count as present; values are not changed and
     repeated rows stay repeated.
     """
-    return postings.where(_all_present(spec.required))
+    return postings.where(required_present(spec))
 
 
 def incomplete_rows(postings: DataFrame, source: str, spec: TableSpec = POSTINGS) -> DataFrame:
@@ -34,7 +35,7 @@ def incomplete_rows(postings: DataFrame, source: str, spec: TableSpec = POSTINGS
     missing_count = reduce(
         lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in spec.required]
     )
-    return postings.where(~_all_present(spec.required)).select(
+    return postings.where(~required_present(spec)).select(
         F.lit(source).alias("source"),
         F.col(spec.key),
         first_missing.alias("missing_field"),

@@ -7,11 +7,11 @@ value costs one partially aggregated row per task instead of a skewed partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.functions.text import normalize
-from tabreg.operators.prepare import complete_rows, positive_labels
+from tabreg.operators.prepare import complete_rows, positive_labels, required_present
 from tabreg.spec import POSTINGS, TableSpec
 
 
@@ -59,7 +59,7 @@ def join_loss(postings: DataFrame, salaries: DataFrame, spec: TableSpec = POSTIN
     )
     post_totals = postings.agg(
         F.count(F.lit(1)).alias("read"),
-        F.count(F.when(_all_present(spec.required), 1)).alias("complete"),
+        F.count(F.when(required_present(spec), 1)).alias("complete"),
     )
     label_totals = salaries.agg(
         F.count(F.lit(1)).alias("read"),
@@ -80,13 +80,6 @@ def join_loss(postings: DataFrame, salaries: DataFrame, spec: TableSpec = POSTIN
     return out.select("reason", F.col("rows").cast("bigint"))
 
 
-def _all_present(columns: tuple[str, ...]) -> Column:
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 def key_case_mismatches(postings: DataFrame, salaries: DataFrame, spec: TableSpec = POSTINGS) -> DataFrame:
     """(posting key, label key) pairs that differ as given but agree after normalisation.
 

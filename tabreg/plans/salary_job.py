@@ -171,7 +171,7 @@ class SalaryJob:
         passes = [
             (
                 self.postings,
-                [("postings_read", F.lit(True)), ("postings_complete", _required_present(spec))],
+                [("postings_read", F.lit(True)), ("postings_complete", prepare.required_present(spec))],
             ),
             (
                 self.labels,
@@ -187,7 +187,7 @@ class SalaryJob:
             ),
             (
                 self.to_price,
-                [("scoring_read", F.lit(True)), ("scoring_complete", _required_present(spec))],
+                [("scoring_read", F.lit(True)), ("scoring_complete", prepare.required_present(spec))],
             ),
         ]
         if self.prepared:
@@ -248,10 +248,3 @@ class SalaryJob:
             return report
         finally:
             self.release()
-
-
-def _required_present(spec: TableSpec):
-    cond = F.lit(True)
-    for c in spec.required:
-        cond = cond & F.col(c).isNotNull()
-    return cond
