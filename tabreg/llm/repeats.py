@@ -39,6 +39,8 @@ _BASE = 0x9E3779B97F4A7C15
 _GROUP_BYTES = 1 << 21
 _MOST_SUFFIXES = 1 << 20
 _NO_ID = -(2**63)
+#: Names sent to every executor at most: 16 bytes each.
+_MOST_SENT = 1 << 21
 
 
 @cache
@@ -237,10 +239,14 @@ def _sorted_spans(table: pa.Table, span: int) -> pa.RecordBatch:
 
 def repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
     """``(id, ref, first, end)``: stretches of the texts ``docs(id, ref, text)`` made of repeated strings; they may overlap."""
-    found = _named_runs(docs, span)
+    runs_ = _named_runs(docs, span)
+    names = stored(runs_.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"))
+    # Dropping the runs whose name occurs once before anything is shuffled saves half the work; a list
+    # of names too long to send to every executor is joined like any other table.
+    found = runs_.join(F.broadcast(names) if names.count() <= _MOST_SENT else names, "name", "left_semi")
     kinds = found.groupBy("name", "digest").agg(F.count("*").alias("n"), F.min(F.struct("id", "ref", "first", "last", "gram")).alias("run"))
-    names = kinds.groupBy("name").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).where("total > 1")
-    kinds = stored(kinds.join(names.select("name", "kinds"), "name"))
+    kinds = stored(kinds)
+    kinds = kinds.join(kinds.groupBy("name").agg(F.count("*").alias("kinds")), "name")
     whole = found.join(kinds.where("n > 1").select("name", "digest"), ["name", "digest"])
     whole = whole.select("id", "ref", "first", (F.col("last") + span).alias("end"))
 
