@@ -26,7 +26,7 @@ from tabreg.llm.tables import read_table
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 _BLANK, _SHIFT = 32, 21
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 
 
 @cache

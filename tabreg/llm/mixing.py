@@ -34,7 +34,7 @@ def poisson_steps(mean: float) -> list[float]:
 
 
 def source_rates(docs: DataFrame, source_col: str, text_col: str, weights: dict[str | None, float] | None, power: float, epochs: float) -> DataFrame:
-    """``(source, steps)``: for each source the cumulative distribution of its documents' repetitions."""
+    """``(source, _steps)``: for each source the cumulative distribution of its documents' repetitions."""
     sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.sum(F.coalesce(F.length(text_col), F.lit(0)) + 1).cast("double").alias("size"))
     if weights is None:
         weighed = sizes.withColumn("weight", F.pow("size", F.lit(power)))
@@ -45,7 +45,7 @@ def source_rates(docs: DataFrame, source_col: str, text_col: str, weights: dict[
     epochs_each = epochs * total["size"] / total["weight"] if total["weight"] else 0.0
     rates = weighed.select("source", (F.col("weight") / F.col("size") * epochs_each).alias("rate"))
     steps = F.pandas_udf(lambda rate: pd.Series([poisson_steps(r) for r in rate]), "array<double>")
-    return rates.select("source", steps("rate").alias("steps"))
+    return rates.select("source", steps("rate").alias("_steps"))
 
 
 def mix_sources(
@@ -64,7 +64,7 @@ def mix_sources(
     own = [F.col(id_col), F.xxhash64(text_col)]
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *own), 11) * F.lit(2.0**-53)
     drawn = docs.withColumn("_chance", chance).join(sent, F.col(source_col).cast("string").eqNullSafe(F.col("_source")))
-    times = F.size(F.filter("steps", lambda step: step <= F.col("_chance")))
+    times = F.size(F.filter("_steps", lambda step: step <= F.col("_chance")))
     copies = drawn.withColumn("_times", times).where("_times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     shuffled = copies.withColumn("_order", F.xxhash64(F.lit(~seed), *own, "copy")).repartition("_order").sortWithinPartitions("_order")
     return shuffled.select(*[c for c in docs.columns if c != "copy"], "copy")

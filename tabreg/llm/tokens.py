@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words a worker remembers; more are tokenized anew each time.
-MOST_WORDS = 1 << 20
-_CALL_WORDS = 1 << 14
-_SLICE_BYTES = 1 << 23
+MOST_WORDS = 1 << 18
+_CALL_WORDS = 1 << 12
+_SLICE_BYTES = 1 << 21
 
 
 class WordEncoder:
@@ -76,7 +76,7 @@ def word_encoder(path: str) -> WordEncoder:
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most a few megabytes of text, or one text."""
+    """Row ranges of at most two megabytes of text, or one text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     start, held = 0, 0
     for row, size in enumerate(sizes.tolist()):
@@ -115,6 +115,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, piece_tokens: int, end_id: int
                 held = [raw[4 * (e - n) : 4 * e] for e, n in zip(ends.tolist(), length.tolist(), strict=True)]
                 columns = [batch.column(0)[a:b].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(held, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids"])
+        pa.default_memory_pool().release_unused()  # the worker lives on, with other work to do
 
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return narrow.mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
