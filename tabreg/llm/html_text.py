@@ -206,7 +206,8 @@ def extract_text(pages: DataFrame, html_col: str = "html", name: str = "text") -
     repeated rows stay.
     """
     found = F.pandas_udf(lambda html: pd.Series([main_text(h) for h in html], dtype=object), "string")
-    return pages.withColumn(name, found(F.col(html_col).cast("string")))
+    # Called nondeterministic so that a later use of the result doesn't compute it a second time.
+    return pages.withColumn(name, found.asNondeterministic()(F.col(html_col).cast("string")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

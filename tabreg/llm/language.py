@@ -129,7 +129,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     def nearest(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    found = docs.withColumn("_found", nearest(F.col(text_col).cast("string")))
+    # Called nondeterministic so that a later filter on the result doesn't compute it a second time.
+    found = docs.withColumn("_found", nearest.asNondeterministic()(F.col(text_col).cast("string")))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
 
 

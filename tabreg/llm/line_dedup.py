@@ -96,7 +96,8 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     later = places.join(stored(first), "digest").where("struct(id, ref, start) != struct(first.id, first.ref, first.start)")
     found = later.groupBy(F.struct("id", "ref").alias("_key")).agg(F.collect_set(F.struct("start", "first.bytes")).alias("_found"))
     cut = F.pandas_udf(lambda text, found: pd.Series([_without(t, f) for t, f in zip(text, found, strict=True)], dtype=object), "string")
-    return keyed.join(found, "_key", "left").withColumn(text_col, cut(F.col(text_col), "_found")).select(docs.columns)
+    # Called nondeterministic so that a later filter on the result doesn't compute it a second time.
+    return keyed.join(found, "_key", "left").withColumn(text_col, cut.asNondeterministic()(F.col(text_col), "_found")).select(docs.columns)
 
 
 def documents_without_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

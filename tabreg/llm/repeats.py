@@ -301,7 +301,7 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, id_col: str = "doc_id", te
             out.append((len(raw), len(raw) - len(kept), gaps, kept))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    done = rows.join(spans, ["id", "ref"], "left").withColumn("cut", cut("text", "spans"))
+    done = rows.join(spans, ["id", "ref"], "left").withColumn("cut", cut.asNondeterministic()("text", "spans"))
     return done.select(F.when(F.col("id") != _NO_ID, F.col("id")).alias("doc_id"), "cut.*")
 
 

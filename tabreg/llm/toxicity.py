@@ -264,7 +264,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
             out.append((model.score(sum(chances.values())), spans))
         return pd.DataFrame(out, columns=["score", "spans"])
 
-    tagged = docs.withColumn("_tagged", tag(F.col(text_col).cast("string")))
+    # Called nondeterministic so that a later filter on the result doesn't compute it a second time.
+    tagged = docs.withColumn("_tagged", tag.asNondeterministic()(F.col(text_col).cast("string")))
     columns = {"score": F.col("_tagged.score"), "spans": F.col("_tagged.spans")}
     return tagged.withColumns(columns).withColumn("predicted", (F.col("score") >= 0.5).cast("int")).drop("_tagged")
 
