@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tabreg.llm.components import stored
 from tabreg.llm.language import in_fold
 from tabreg.llm.tables import read_table
 
@@ -39,6 +40,8 @@ _STRETCH = 32
 #: Stretches of at most 32 words that the field is fitted to.
 SAMPLE_STRETCHES = 5_000
 _LONGEST_RUN = 256
+#: Labels sent to every executor at most; more are joined by a shuffle.
+_MOST_SENT = 1 << 21
 
 
 def words_of(text: str) -> list[str]:
@@ -86,7 +89,10 @@ class ToxicityModel:
         places = list(held)
         emit = [float(np.exp(min(50.0, self.weights[0] + sum(self.weights[m] for m in held[i])))) for i in places]
         t00, t01, t10, t11 = self.moves
-        ahead, a, b, before = [], 1.0, 1.0, -1
+        # The first word has no word before it: without a cue it starts the chain, with one it is its own start.
+        ahead, a, b, before = [], 1.0, float(np.exp(self.weights[0])), 0
+        if places[0] == 0:
+            b, before = 1.0, -1
         for i, e in zip(places, emit, strict=True):
             r00, r01, r10, r11 = self.runs[min(i - before - 1, _LONGEST_RUN)]
             a, b = a * r00 + b * r10, a * r01 + b * r11
@@ -109,8 +115,11 @@ class ToxicityModel:
 
 def _labelled(docs: DataFrame, id_col: str, text_col: str, labels: DataFrame, label_col: str) -> DataFrame:
     marked = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    marked = stored(marked.groupBy("_id").agg(F.max("toxic").alias("toxic")))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text")).dropna()
-    return texts.join(marked.groupBy("_id").agg(F.max("toxic").alias("toxic")), "_id").select("text", "toxic")
+    if marked.count() <= _MOST_SENT:
+        return texts.join(F.broadcast(marked), "_id").select("text", "toxic")
+    return stored(texts.join(marked, "_id").select("text", "toxic"))  # several passes follow: shuffle the texts once
 
 
 def _find_cues(rows: DataFrame, least: int, lift: float) -> dict[str, int]:
