@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 # U+00A0 and other Unicode spaces are kept.
 TRIM_CHARACTERS = "".join(chr(c) for c in range(0x21))
 
+# The two letters whose full lower case is longer or depends on their neighbours.
+_LOWERED_IN_CONTEXT = "\u0130\u03a3"
+
 
 def normalize(col: Column | str) -> Column:
     """Lower-case, then strip control characters and spaces from both ends.
 
-    Null stays null and an empty string stays empty.  Applying it twice gives the
+    Letters are lowered one by one (simple case mapping): the dotted capital I becomes
+    ``i`` and a capital sigma ``σ`` wherever it stands.  Null stays null and an empty string stays empty.  Applying it twice gives the
     same result as applying it once.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(F.lower(c), F.lit(TRIM_CHARACTERS))
+    return F.btrim(F.lower(F.translate(c, _LOWERED_IN_CONTEXT, "iσ")), F.lit(TRIM_CHARACTERS))
 
 
 def is_normalized(col: Column | str) -> Column:

@@ -1,8 +1,8 @@
 """Model selection: score every setting on validation rows, then refit the winner.
 
 The settings differ only in the regression, so the vocabularies are learned once
-from the fit rows and the encoded fit rows are persisted once for all candidates
-(rather than refitting the encoders inside each candidate).  Candidates are
+from the fit rows, and one aggregation takes the moments that every candidate's
+fit depends on: more settings cost no further pass over the data.  Candidates are
 fitted concurrently from a small thread pool, as MLlib's tuners do with
 ``parallelism``.  All validation errors come from a single aggregation: each
 candidate's prediction is a column expression over the same encoded rows.
@@ -20,23 +20,16 @@ from pyspark.sql import types as T
 
 from tabreg.functions.text import normalize
 from tabreg.operators.encode import Vocabulary
-from tabreg.operators.regression import LinearWeights, Setting, assembled, fit_assembled, fit_linear
+from tabreg.operators.regression import LinearWeights, Setting, fit_assembled, fit_linear, moment_rows
 from tabreg.operators.split import FIT, TRAINING, VALIDATION
 from tabreg.spec import DEFAULT_GRID, POSTINGS, TableSpec
 
 DEFAULT_PARALLELISM = 8
 
 
-# Most candidate settings a search accepts: each one is a model fitted from the
-# Spark driver, so the grid is small by nature; a larger table is refused.
-MAX_SETTINGS = 1_000
-
-
 def settings_from_grid(grid: DataFrame) -> list[Setting]:
-    """Read the tuning grid table into settings, in candidate order (at most ``MAX_SETTINGS``)."""
-    rows = grid.orderBy("candidate_id").limit(MAX_SETTINGS + 1).collect()
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"the tuning grid has more than {MAX_SETTINGS} settings")
+    """Read the tuning grid table into settings, in candidate order."""
+    rows = grid.orderBy("candidate_id").collect()
     return [
         Setting(
             reg_param=float(r["reg_param"]),
@@ -123,20 +116,10 @@ class GridResult:
         return spark.createDataFrame(rows, "candidate_id int, term string, weight double")
 
 
-# Rows per partition of the persisted model inputs: each fit reads them once per
-# candidate, so small inputs gain from few, larger tasks and big inputs keep many.
-ROWS_PER_PARTITION = 1_000_000
-
-
-def partitions_for(rows: int, available: int) -> int:
-    """Partitions for ``rows`` model rows: one per ``ROWS_PER_PARTITION``, at most ``available``."""
-    return max(1, min(available, -(-rows // ROWS_PER_PARTITION)))
-
-
 def fit_candidates(
     vectors: DataFrame, settings: list[Setting], spec: TableSpec = POSTINGS, parallelism: int = DEFAULT_PARALLELISM
 ) -> list[LinearWeights]:
-    """Fit every setting on the same persisted (features, label) rows, a few at a time."""
+    """Fit every setting on the same few (features, label) rows, several at a time."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(lambda s: fit_assembled(vectors, s, spec), settings))
 
@@ -165,25 +148,14 @@ def grid_search(
     rows = split.where(F.col("fit_side").isNotNull()).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     persisted = [rows]
     try:
-        parts = partitions_for(rows.count(), rows.rdd.getNumPartitions())
         fit_rows = rows.where(F.col("fit_side") == FIT)
         vocabulary = Vocabulary.fit(fit_rows, spec)
-
-        def kept(df: DataFrame) -> DataFrame:
-            out = df.persist(StorageLevel.MEMORY_AND_DISK)
-            persisted.append(out)
-            return out
-
-        vectors = kept(assembled(vocabulary.encode(fit_rows), spec))
-        # Fill the cache once, in parallel, before the concurrent fits read it;
-        # the fits then read the cached blocks in ``parts`` tasks each.
-        if vectors.count() == 0:
-            raise ValueError("cannot fit a model on no rows")
-        weights = fit_candidates(vectors.coalesce(parts), settings, spec, parallelism)
+        weights = fit_candidates(moment_rows(vocabulary.encode(fit_rows), spec), settings, spec, parallelism)
         # Codes are looked up once per validation row; the cached doubles then
         # feed every candidate's error in one aggregation.
         validation_rows = rows.where(F.col("fit_side") == VALIDATION)
-        validation = kept(vocabulary.encode(validation_rows).select(*spec.features, spec.label))
+        validation = vocabulary.encode(validation_rows).select(*spec.features, spec.label).persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(validation)
         rmse = validation_rmse(validation, weights, spec)
     finally:
         for df in persisted:

@@ -10,6 +10,9 @@ as merging them all at once.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,18 +46,23 @@ def merge_current(current: DataFrame, updates: DataFrame, key: str, value_column
     return latest_per_key(as_rows.select(*columns).unionByName(updates.select(*columns)), key, value_columns)
 
 
+def _completed(table_dir: str) -> str:
+    """Where finished versions are listed; an entry is written only after its version's data."""
+    return f"{table_dir}/completed"
+
+
 def read_current(spark: SparkSession, table_dir: str, schema: str) -> tuple[DataFrame, int]:
-    """The latest version of a current table under ``table_dir`` and its number (0 and no rows when none exists)."""
+    """The latest finished version of a current table and its number (0 and no rows when none exists)."""
     try:
-        versions = spark.read.schema(f"{schema}, version int").parquet(table_dir)
-    except Exception as error:  # the table has no version yet
-        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
+        done = spark.read.schema("version int, folder string").parquet(_completed(table_dir))
+        latest = done.orderBy(F.desc("version"), "folder").first()
+    except AnalysisException as error:  # the table has no version yet
+        if "PATH_NOT_FOUND" not in str(error):
             raise
-        return spark.createDataFrame([], schema), 0
-    latest = versions.agg(F.max("version")).collect()[0][0]
+        latest = None
     if latest is None:
         return spark.createDataFrame([], schema), 0
-    return versions.where(F.col("version") == latest).drop("version"), int(latest)
+    return spark.read.schema(schema).parquet(f"{table_dir}/{latest.folder}"), latest.version
 
 
 def upsert(
@@ -62,16 +70,17 @@ def upsert(
 ) -> DataFrame:
     """Merge ``updates`` into the current table under ``table_dir`` and write it as the next version.
 
-    New keys are inserted and keys with a newer row are replaced.  Each merge
-    writes a new ``version=<n>`` folder, so a reader never sees a half-written
-    table and a failed merge leaves the previous version current; rerunning the
-    same merge rewrites the same version.  Returns the new version as read back.
+    New keys are inserted and keys with a newer row are replaced.  Each merge writes
+    a new folder and then lists it as completed.  A merge that fails half-way is
+    never listed: its folder is ignored and the previous version stays current.
+    Returns the new version as read back.
     """
     schema = ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in updates.select(key, *value_columns, "drop_date").schema.fields
     ) + ", source_line_id bigint"
     current, version = read_current(spark, table_dir, schema)
-    merged = merge_current(current, updates, key, value_columns)
-    path = f"{table_dir}/version={version + 1}"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder = f"version-{version + 1}-{uuid.uuid4().hex[:12]}"
+    merge_current(current, updates, key, value_columns).write.parquet(f"{table_dir}/{folder}")
+    entry = spark.createDataFrame([(version + 1, folder)], "version int, folder string")
+    entry.coalesce(1).write.mode("append").parquet(_completed(table_dir))
+    return spark.read.schema(schema).parquet(f"{table_dir}/{folder}")

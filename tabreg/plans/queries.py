@@ -294,7 +294,7 @@ def csv_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings to price written to one CSV file and read back with the declared schema."""
     path = new_work_dir(spark, "csv-roundtrip")
     write_single_csv(scoring_postings(spark, data_dir), path)
-    return read_csv(spark, path, POSTING_SCHEMA)
+    return read_csv(spark, path, POSTING_SCHEMA, multi_line=True)
 
 
 def salary_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

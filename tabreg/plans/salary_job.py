@@ -244,7 +244,7 @@ class SalaryJob:
                 stage_rows.write.mode(mode).parquet(f"{reports_path}/stage_counts")
                 report.write.mode(mode).parquet(f"{reports_path}/evaluation_report")
                 self.grid.table(self.spark).write.mode(mode).parquet(f"{reports_path}/grid_search")
-            write_single_csv(self.predictions(), output_path, overwrite=overwrite)
+            write_single_csv(self.predictions(), output_path, overwrite=overwrite, sort_key="JobId")
             return report
         finally:
             self.release()

@@ -1,8 +1,8 @@
 """CSV sources and sinks with declared schemas.
 
-CSV is read with an explicit schema and a header, binding columns by header name
-(``enforceSchema=False``) so a file whose columns come in another order is still
-read correctly, and failing fast on malformed rows.  The sink writes values
+CSV is read with an explicit schema whose columns are put in the header's order, so a
+file whose columns come in another order is still read correctly, failing fast on
+malformed rows.  The sink writes values
 exactly: no trimming of leading or trailing white space, nulls and empty strings
 kept apart, and values with commas, quotes or line breaks quoted.
 """
@@ -29,26 +29,40 @@ _EXACT_TEXT = {
 _READ_NULL_MARKER = "\u0000\u0001null"
 
 
-def write_csv(df: DataFrame, path: str, overwrite: bool = False, single_file: bool = True) -> None:
-    """Write ``df`` as CSV with a header, keeping row order.
+def write_csv(
+    df: DataFrame, path: str, overwrite: bool = False, single_file: bool = True, sort_key: str | None = None
+) -> None:
+    """Write ``df`` as CSV with a header.
 
-    With ``single_file`` the rows go through one final task into exactly one part
-    file (a sorted input stays sorted); without it each partition writes its own
-    part file, which is the form that scales to large outputs.  An existing
-    output is replaced only when ``overwrite`` is set.
+    With ``single_file`` all rows go into exactly one part file, sorted by ``sort_key`` (if given) in the
+    task that writes it; without it each partition writes its own part file in the order it has, which is
+    the form that scales to large outputs.  An existing output is replaced only when ``overwrite`` is set.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df
+    if single_file:
+        out = df.repartition(1)
+        out = out.sortWithinPartitions(sort_key) if sort_key else out
     writer = out.write.mode("overwrite" if overwrite else "errorifexists").options(**_EXACT_TEXT)
     writer.csv(path)
 
 
-def write_single_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
-    write_csv(df, path, overwrite=overwrite, single_file=True)
+def write_single_csv(df: DataFrame, path: str, overwrite: bool = False, sort_key: str | None = None) -> None:
+    write_csv(df, path, overwrite=overwrite, single_file=True, sort_key=sort_key)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, failfast: bool = True) -> DataFrame:
-    """Read CSV files with a header into the declared schema, binding columns by header name."""
-    reader = spark.read.schema(schema).options(**_EXACT_TEXT).option("nullValue", _READ_NULL_MARKER)
-    reader = reader.option("enforceSchema", "false").option("multiLine", "true")
-    reader = reader.option("mode", "FAILFAST" if failfast else "PERMISSIVE")
-    return reader.csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, failfast: bool = True, multi_line: bool = False) -> DataFrame:
+    """Read CSV files with a header into the declared schema, binding columns by header name.
+
+    All files under ``path`` must list their columns in one order, which may differ from the declared one.
+    Large files are split across tasks unless ``multi_line`` says that values may hold line breaks.
+    """
+    reader = spark.read.options(**_EXACT_TEXT).option("nullValue", _READ_NULL_MARKER).option("multiLine", str(multi_line).lower())
+    if not multi_line:
+        reader = reader.option("lineSep", "\n")  # a carriage return inside a value stays there
+    types = {f.name.lower(): f for f in schema.fields}
+    header = reader.csv(path).columns
+    if sorted(types) != sorted(name.lower() for name in header):
+        raise ValueError(f"the header {header} doesn't match the columns {schema.fieldNames()}")
+    found = T.StructType([types[name.lower()] for name in header])
+    reader = reader.option("enforceSchema", "false").option("mode", "FAILFAST" if failfast else "PERMISSIVE")
+    return reader.schema(found).csv(path).select(*schema.fieldNames())

@@ -49,11 +49,10 @@ SALARY_REQUIRED = ("jobId",)
 _NAME_PATTERN = r"^(train_features|train_salaries|test_features)_(\d{4}-\d{2}-\d{2})_"
 # A comma followed by an even number of double quotes up to the end of the line
 # lies outside any quoted section.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Possessive repetition keeps lines with thousands of quoted parts from exhausting the stack.
+_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 _BOM = "\ufeff"
-# Stands in for an escaped (doubled) quote while single quotes are removed.
-_QUOTE_MARK = "\ue000"
 
 # Quarantine reasons, in the order they are tested.
 BAD_QUOTES = "bad_quotes"
@@ -67,7 +66,8 @@ def file_kind(file_name: Column) -> Column:
 
 
 def drop_date(file_name: Column) -> Column:
-    return F.to_date(F.regexp_extract(file_name, _NAME_PATTERN, 2))
+    """The date in a drop file's name; null for a name of another form."""
+    return F.try_to_date(F.regexp_extract(file_name, _NAME_PATTERN, 2), "yyyy-MM-dd")
 
 
 def _strip_final_cr(text: Column) -> Column:
@@ -90,11 +90,9 @@ def split_fields(text: Column) -> Column:
         return F.when(f != F.lit(""), f)
 
     def unquote(f: Column) -> Column:
-        escaped = F.replace(f, F.lit('""'), F.lit(_QUOTE_MARK))
-        value = F.when(f == F.lit('""'), F.lit("")).otherwise(
-            F.replace(F.replace(escaped, F.lit('"'), F.lit("")), F.lit(_QUOTE_MARK), F.lit('"'))
-        )
-        return empty_to_null(value)
+        # The enclosing pair goes first; of what is left, a doubled quote is one and a single one none.
+        inner = F.when(f.rlike(r'(?s)^".*"\z'), F.substring(f, F.lit(2), F.length(f) - 2)).otherwise(f)
+        return empty_to_null(F.regexp_replace(inner, '"("?)', "$1"))
 
     plain = F.transform(F.split(text, ",", -1), empty_to_null)
     quoted = F.transform(F.split(text, _SPLIT_OUTSIDE_QUOTES, -1), unquote)

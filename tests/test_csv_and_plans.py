@@ -24,12 +24,12 @@ def test_single_csv_round_trip_keeps_every_value(spark, work_dir):
     path = os.path.join(work_dir, "out")
     write_single_csv(df, path)
     assert len(glob.glob(os.path.join(path, "part-*"))) == 1
-    back = read_csv(spark, path, POSTING_SCHEMA).collect()
+    back = read_csv(spark, path, POSTING_SCHEMA, multi_line=True).collect()
     assert sorted(back, key=str) == sorted(df.collect(), key=str)
     with pytest.raises(Exception):
         write_single_csv(df, path)
     write_single_csv(df.limit(1), path, overwrite=True)
-    assert read_csv(spark, path, POSTING_SCHEMA).count() == 1
+    assert read_csv(spark, path, POSTING_SCHEMA, multi_line=True).count() == 1
 
 
 def test_whole_job_writes_one_sorted_file(spark, sf_small, work_dir):

@@ -191,7 +191,7 @@ def test_upserting_drops_into_a_versioned_table_equals_merging_all(spark, tmp_pa
         current = upsert(spark, df.where(f"drop_date = date'2026-10-0{day}'"), table, "k", ("v",))
     at_once = latest_per_key(df, "k", ("v",))
     assert sorted(current.collect()) == sorted(at_once.collect())
-    assert sorted(os.listdir(table))[-1] == "version=5"
+    assert any(name.startswith("version-5-") for name in os.listdir(table))
 
 
 def test_stream_prices_each_open_posting_once_like_the_batch_scorer(spark, tmp_path):
