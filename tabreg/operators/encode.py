@@ -7,45 +7,31 @@ one extra code, the vocabulary's size.  Ranks are used as magnitudes by the
 linear model, so the tie rule matters and is fixed here.
 
 Vocabularies are learned with one aggregation over the rows (one scan, partial
-aggregation before the shuffle), kept as a table, and applied either as an
-in-task lookup (MLlib ``StringIndexerModel``) when their collected size is under
-a checked limit, or as joins against the vocabulary table beyond it.
+aggregation before the shuffle) and written as a small table.  Encoding joins
+that table, whose size Spark knows from its files: it is sent to every task
+while it is small and joined by a shuffle when it isn't.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.operators.order import with_position
+from tabreg.session import written
 from tabreg.spec import POSTINGS, TableSpec, encoded_name
 
-# Largest number of vocabulary entries (all columns together) that is collected
-# to the Spark driver and shipped inside tasks.  Beyond it, encoding joins the
-# vocabulary table instead.
-MAX_COLLECTED_ENTRIES = 500_000
-
 VOCABULARY_SCHEMA = "column string, value string, rows bigint, rank int"
 
 
-# Largest number of distinct values of one column that is ranked by a window
-# (all values of a column in one task).  Larger columns are ranked by a
-# distributed sort instead.
-MAX_WINDOW_VALUES = 1_000_000
-
-
-def learn_vocabulary(df: DataFrame, columns: tuple[str, ...], max_window_values: int = MAX_WINDOW_VALUES) -> DataFrame:
+def learn_vocabulary(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """One row per (column, distinct non-null value): rows carrying it and its rank.
 
     The columns are stacked into (column, value) pairs so that one scan and one
-    aggregation serve all of them.  The (small) counts are kept cached and
-    their per-column sizes checked: columns up to ``max_window_values`` values
-    are ranked by a window per column; beyond it, the counts are range-sorted
-    across tasks and each rank is a global position minus its column's first.
+    aggregation serve all of them.  The counts are sorted across tasks, and each
+    rank is a global position minus its column's first.
     """
     if not columns:
         return df.sparkSession.createDataFrame([], VOCABULARY_SCHEMA)
@@ -58,12 +44,7 @@ def learn_vocabulary(df: DataFrame, columns: tuple[str, ...], max_window_values:
         .where(F.col("value").isNotNull())
         .groupBy("column", "value")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    largest = counts.groupBy("column").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).collect()[0][0] or 0
-    if largest <= max_window_values:
-        order = Window.partitionBy("column").orderBy(F.col("rows").desc(), F.col("value").asc())
-        return counts.withColumn("rank", (F.row_number().over(order) - 1).cast("int"))
     order = [F.col("column").asc(), F.col("rows").desc(), F.col("value").asc()]
     positioned = with_position(counts, None, "_position", order=order)
     starts = positioned.groupBy("column").agg(F.min("_position").alias("_start"))
@@ -76,75 +57,26 @@ def learn_vocabulary(df: DataFrame, columns: tuple[str, ...], max_window_values:
 class Vocabulary:
     """Learned vocabularies of some categorical columns.
 
-    ``table`` holds (column, value, rows, rank); ``sizes`` the number of values
-    per column; ``labels`` the values in rank order when they were collected.
+    ``table`` holds (column, value, rows, rank); ``sizes`` the number of values per column.
     """
 
     columns: tuple[str, ...]
     table: DataFrame
     sizes: dict[str, int]
-    labels: dict[str, list[str]] | None = None
-    _indexers: list[StringIndexerModel] | None = field(default=None, repr=False)
 
     @classmethod
-    def fit(
-        cls,
-        df: DataFrame,
-        spec: TableSpec = POSTINGS,
-        max_collected: int = MAX_COLLECTED_ENTRIES,
-    ) -> "Vocabulary":
-        """Learn the vocabularies of ``spec.categorical`` from ``df``.
-
-        The aggregated table is cached; its per-column sizes come back to the
-        Spark driver first, and the labels only when the total entry count is
-        at most ``max_collected``.
-        """
-        columns = spec.categorical
-        table = learn_vocabulary(df, columns).cache()
+    def fit(cls, df: DataFrame, spec: TableSpec = POSTINGS) -> "Vocabulary":
+        """Learn the vocabularies of ``spec.categorical`` from ``df``; only their sizes come back to the Spark driver."""
+        table = written(learn_vocabulary(df, spec.categorical), "vocabulary")
         counted = table.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()
-        sizes = {c: 0 for c in columns}
-        sizes.update({r["column"]: int(r["n"]) for r in counted})
-        labels = None
-        if sum(sizes.values()) <= max_collected:
-            labels = {c: [None] * sizes[c] for c in columns}
-            for r in table.select("column", "value", "rank").collect():
-                labels[r["column"]][r["rank"]] = r["value"]
-        return cls(columns=columns, table=table, sizes=sizes, labels=labels)
-
-    def release(self) -> None:
-        self.table.unpersist()
-
-    def indexers(self) -> list[StringIndexerModel]:
-        """One single-column MLlib indexer per category.
-
-        A multi-column model built from label arrays gives unseen values of
-        every column the first column's size, so each column gets its own model.
-        """
-        if self.labels is None:
-            raise ValueError("vocabulary was not collected; encode with joins")
-        if self._indexers is None:
-            self._indexers = [
-                StringIndexerModel.from_labels(
-                    self.labels[c], inputCol=c, outputCol=encoded_name(c), handleInvalid="keep"
-                )
-                for c in self.columns
-            ]
-        return self._indexers
-
-    def encode(self, df: DataFrame, use_joins: bool | None = None) -> DataFrame:
+        sizes = {c: 0 for c in spec.categorical} | {r["column"]: int(r["n"]) for r in counted}
+        return cls(columns=spec.categorical, table=table, sizes=sizes)
+
+    def encode(self, df: DataFrame) -> DataFrame:
         """Add ``<column>Vec`` (double): the value's rank, or the size for null and unseen values.
 
-        Matching is exact.  With collected labels the lookup runs inside each
-        task (no shuffle); otherwise, or when ``use_joins`` is set, each column
-        is encoded by a left join with its part of the vocabulary table.
+        Matching is exact.  Each column is encoded by a left join with its part of the vocabulary table.
         """
-        if use_joins is None:
-            use_joins = self.labels is None
-        if not use_joins:
-            out = df
-            for indexer in self.indexers():
-                out = indexer.transform(out)
-            return out
         out = df
         for c in self.columns:
             ranks = self.table.where(F.col("column") == c).select(
@@ -159,4 +91,3 @@ class Vocabulary:
 def feature_array(spec: TableSpec = POSTINGS) -> Column:
     """The features of a row as an ordered array of doubles: category codes, then the numbers."""
     return F.array(*[F.col(f).cast("double") for f in spec.features])
-

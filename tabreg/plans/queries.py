@@ -8,7 +8,6 @@ and returns a DataFrame.  They are thin: the work lives in the operators and in
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -16,7 +15,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabreg.functions.numeric import truncate_to_int
 from tabreg.functions.text import is_normalized, normalize
@@ -27,15 +25,11 @@ from tabreg.operators.order import with_position
 from tabreg.operators.regression import Setting, fit_linear
 from tabreg.plans import feed_job
 from tabreg.plans.salary_job import SalaryJob
-from tabreg.session import new_work_dir
+from tabreg.session import new_work_dir, written
 from tabreg.sources import tables
 from tabreg.sources.csv import read_csv, write_single_csv
 from tabreg.spec import EXPORT_KEY, POSTING_SCHEMA, POSTINGS, encoded_name
 
-PREDICTION_SCHEMA = T.StructType(
-    [T.StructField(EXPORT_KEY, T.StringType()), T.StructField("salary", T.IntegerType())]
-)
-
 # -- loading and preparation ----------------------------------------------
 
 
@@ -99,7 +93,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table with its key-hash side (training / holdout) and fit side (fit / validation)."""
-    return SalaryJob.from_tables(spark, data_dir).split
+    return SalaryJob.from_tables(spark, data_dir).sided_table()
 
 
 def holdout_split_random(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +296,7 @@ def salary_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SalaryJob.from_tables(spark, data_dir)
     root = new_work_dir(spark, "salary-job")
     job.run(f"{root}/predictions", overwrite=True, reports_path=f"{root}/reports")
-    return read_csv(spark, f"{root}/predictions", PREDICTION_SCHEMA)
+    return read_csv(spark, f"{root}/predictions", feed_job.PREDICTION_SCHEMA)
 
 
 # -- the stock MLlib evaluation ----------------------------------------------------
@@ -317,7 +311,7 @@ def reference_random_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
     refitted winner on the hold-out.
     """
     job = SalaryJob.from_tables(spark, data_dir)
-    sided = splits.random_split(job.training_table()).persist(StorageLevel.MEMORY_AND_DISK)
+    sided = written(splits.random_split(job.training_table()), "random-split")
     training = sided.where(F.col("side") == splits.TRAINING).drop("side")
     holdout = sided.where(F.col("side") == splits.HOLDOUT).drop("side")
     # One indexer per column: each column's unseen values get that column's own size.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabreg.functions.numeric import truncate_to_int
 from tabreg.operators import evaluate, prepare, split, tuning
 from tabreg.operators.order import sorted_by
-from tabreg.session import shared_dir, spread
+from tabreg.session import written
 from tabreg.sources import tables
 from tabreg.sources.csv import read_csv, write_single_csv
 from tabreg.spec import EXPORT_KEY, POSTING_SCHEMA, POSTINGS, SALARY_SCHEMA, TableSpec
@@ -53,9 +53,9 @@ class SalaryJob:
         """The job over the Parquet tables of a folder."""
         return cls(
             spark=spark,
-            postings=spread(tables.read_postings(spark, data_dir, "job_postings")),
+            postings=tables.read_postings(spark, data_dir, "job_postings"),
             labels=tables.read_salaries(spark, data_dir),
-            to_price=spread(tables.read_postings(spark, data_dir, "open_postings")),
+            to_price=tables.read_postings(spark, data_dir, "open_postings"),
             settings=tuning.settings_from_grid(tables.read_grid(spark, data_dir)),
             **kwargs,
         )
@@ -76,9 +76,9 @@ class SalaryJob:
         """
         return cls(
             spark=spark,
-            postings=spread(read_csv(spark, postings_path, POSTING_SCHEMA)),
+            postings=read_csv(spark, postings_path, POSTING_SCHEMA),
             labels=read_csv(spark, salaries_path, SALARY_SCHEMA),
-            to_price=spread(read_csv(spark, to_price_path, POSTING_SCHEMA)),
+            to_price=read_csv(spark, to_price_path, POSTING_SCHEMA),
             settings=settings if settings is not None else tuning.default_settings(),
             **kwargs,
         )
@@ -98,21 +98,18 @@ class SalaryJob:
         """The training table with ``side`` and ``fit_side`` (key-hash split).
 
         It is read by the search, the refit and the evaluation, so it is written
-        once to the session's checkpoint folder: later passes read that table
-        instead of repeating the scans and the label join, and a lost executor
-        does not send them back to the raw inputs.
+        once as Parquet to the session's shared folder: later passes read the
+        columns they need instead of repeating the scans and the label join, and a
+        lost executor does not send them back to the raw inputs.
         """
-        shared_dir(self.spark)
-        return split.hash_split(self.training_table(), self.spec).checkpoint(eager=True)
+        return written(self.sided_table(), "split")
 
-    def persist_split(self) -> DataFrame:
-        """Keep the split table on executors while the model is tuned; released by :meth:`release`."""
-        self.__dict__["split"] = self.split.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(self.split)
-        return self.split
+    def sided_table(self) -> DataFrame:
+        """The training table with its split columns, computed when it is read."""
+        return split.hash_split(self.training_table(), self.spec)
 
     def retain(self, df: DataFrame) -> DataFrame:
-        """Persist an input the job reads several times; released with the split by :meth:`release`."""
+        """Persist an input the job reads several times; released by :meth:`release`."""
         df.persist(StorageLevel.MEMORY_AND_DISK)
         self._persisted.append(df)
         return df
@@ -232,7 +229,6 @@ class SalaryJob:
         already computed.  Outputs are replaced on every run, so a rerun or a
         restart never appends.
         """
-        self.persist_split()
         try:
             counts = self.log_stage_counts()
             report_rows = self.evaluation_report().collect()

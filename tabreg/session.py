@@ -34,14 +34,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return posixpath.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least as many partitions as the cluster has cores.
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder and read back.
 
-    A small input file arrives as a single partition, which would leave all but
-    one core idle in the per-row work that follows.  Inputs that already have
-    enough partitions (any large input) are returned unchanged, without a shuffle.
+    Later reads prune columns, push filters and know the table's size.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

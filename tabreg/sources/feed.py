@@ -29,7 +29,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.session import spread
 from tabreg.spec import POSTINGS
 
 FEATURE_KINDS = ("train_features", "test_features")
@@ -274,7 +273,6 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def load_feed(lines: DataFrame) -> FeedTables:
     """Parse a feed table into its typed and quarantined forms (lazy)."""
-    lines = spread(lines)
     files = deliveries(lines)
     parsed = parse_lines(lines, headers(lines, files))
     postings, salaries, bad = split_parsed(parsed)

@@ -78,11 +78,10 @@ SINGLE = TableSpec(key="k", categorical=("c",), numeric=(), required=("k",), lab
 def test_encoding_unseen_and_null_get_vocabulary_size(spark):
     train = spark.createDataFrame([(str(i), v) for i, v in enumerate(["b", "a", "c", "c", None])], "k string, c string")
     vocab = Vocabulary.fit(train, SINGLE)
-    assert vocab.labels == {"c": ["c", "a", "b"]}
+    assert sorted((r.rank, r.value) for r in vocab.table.collect()) == [(0, "c"), (1, "a"), (2, "b")]
     probe = spark.createDataFrame([("1", "a"), ("2", "A"), ("3", None), ("4", "")], "k string, c string")
-    for use_joins in (False, True):
-        got = sorted((r.k, r.cVec) for r in vocab.encode(probe, use_joins=use_joins).collect())
-        assert got == [("1", 1.0), ("2", 3.0), ("3", 3.0), ("4", 3.0)]
+    got = sorted((r.k, r.cVec) for r in vocab.encode(probe).collect())
+    assert got == [("1", 1.0), ("2", 3.0), ("3", 3.0), ("4", 3.0)]
 
 
 def test_each_column_keeps_its_own_unknown_code(spark):
@@ -90,29 +89,21 @@ def test_each_column_keeps_its_own_unknown_code(spark):
     train = spark.createDataFrame([(str(i), f"v{i}", "s") for i in range(5)], "k string, big string, small string")
     vocab = Vocabulary.fit(train, spec)
     probe = spark.createDataFrame([("x", "new", "new")], "k string, big string, small string")
-    for use_joins in (False, True):
-        row = vocab.encode(probe, use_joins=use_joins).collect()[0]
-        assert (row.bigVec, row.smallVec) == (5.0, 1.0)
+    row = vocab.encode(probe).collect()[0]
+    assert (row.bigVec, row.smallVec) == (5.0, 1.0)
 
 
-def test_join_encoding_matches_lookup_encoding_on_real_rows(spark, sf_small):
-    from tabreg.plans.salary_job import SalaryJob
-
-    job = SalaryJob.from_tables(spark, sf_small)
-    table = job.training_table()
-    vocab = Vocabulary.fit(table.where(F.col("label") > 100))
-    a = vocab.encode(table, use_joins=False).collect()
-    b = vocab.encode(table, use_joins=True).collect()
-    key = lambda r: tuple("" if v is None else str(v) for v in r)
-    assert sorted(a, key=key) == sorted(b, key=key)
-
-
-def test_large_vocabulary_falls_back_to_joins(spark):
-    train = spark.createDataFrame([(str(i), f"v{i % 7}") for i in range(50)], "k string, c string")
-    vocab = Vocabulary.fit(train, SINGLE, max_collected=3)
-    assert vocab.labels is None and vocab.sizes == {"c": 7}
-    got = {r.c: r.cVec for r in vocab.encode(train).collect()}
-    assert sorted(got.values()) == [0.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
+def test_hot_value_and_column_with_many_values_encode_alike(spark):
+    spec = TableSpec(key="k", categorical=("hot", "many"), numeric=(), required=("k",), label="y", raw_label="y")
+    rows = [(str(i), "h" if i % 3 else f"r{i % 9}", f"v{i:05d}") for i in range(20_000)] + [("x", None, "v00001")]
+    table = spark.createDataFrame(rows, "k string, hot string, many string").repartition(7)
+    vocab = Vocabulary.fit(table, spec)
+    assert vocab.sizes == {"hot": 4, "many": 20_000}
+    got = {r.k: r for r in vocab.encode(table).collect()}
+    assert len(got) == len(rows)
+    assert (got["1"].hotVec, got["x"].hotVec) == (0.0, 4.0)
+    # The one repeated value comes first; the others follow in their own order.
+    assert [got[k].manyVec for k in ("1", "x", "0", "2", "19999")] == [0.0, 0.0, 1.0, 2.0, 19999.0]
 
 
 def test_label_outliers_flag_far_labels_only(spark):
@@ -126,12 +117,3 @@ def test_label_outliers_flag_far_labels_only(spark):
     assert set(got) == {"big", "tiny"}
     assert got["big"].segment_median == 104.0 and got["big"].segment_rows == 11
     assert abs(got["big"].ratio - 1040.0 / 104.0) < 1e-12
-
-
-def test_large_columns_are_ranked_by_a_distributed_sort(spark):
-    rows = [(f"k{i}", f"v{i % 37:02d}", f"w{i % 5}") for i in range(400)] + [("x", "v00", None), ("y", None, "w1")]
-    df = spark.createDataFrame(rows, "k string, a string, b string")
-    windowed = sorted(learn_vocabulary(df, ("a", "b")).collect())
-    distributed = sorted(learn_vocabulary(df, ("a", "b"), max_window_values=3).collect())
-    assert distributed == windowed
-    assert sorted(r.rank for r in windowed if r.column == "a") == list(range(37))

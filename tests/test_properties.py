@@ -81,6 +81,6 @@ def test_values_seen_only_in_validation_stay_unknown(spark):
     rows += [("v1", "only_validation", 1.0, 2.0, "validation"), ("v2", "a", 3.0, 6.0, "validation")]
     df = spark.createDataFrame(rows, "k string, c string, x double, label double, fit_side string")
     result = grid_search(df, [Setting(0.1, 0.0, True, 1)], spec, parallelism=1)
-    assert result.vocabulary.labels == {"c": ["a", "b"]}
+    assert sorted((r.rank, r.value) for r in result.vocabulary.table.collect()) == [(0, "a"), (1, "b")]
     encoded = {r.k: r.cVec for r in result.vocabulary.encode(df.where("fit_side = 'validation'")).collect()}
     assert encoded == {"v1": 2.0, "v2": 0.0}
