@@ -35,6 +35,8 @@ from tabreg.llm.language import in_fold
 from tabreg.llm.tables import read_table
 
 _WORD = re.compile(r"[^\W\d_]+")
+#: For UTF-8 bytes: lower-cases ASCII letters, turns other ASCII characters into spaces and keeps the rest.
+_LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 _BEGINNING, _GATE = 5, 4
 _STRETCH = 32
 #: Stretches of at most 32 words that the field is fitted to.
@@ -46,7 +48,12 @@ _MOST_SENT = 1 << 21
 
 def words_of(text: str) -> list[str]:
     """Runs of letters, lower-cased one by one so that their number and order stay."""
-    found = _WORD.findall(text)
+    plain = text.encode().translate(_LETTERS).decode()
+    found = plain.split()
+    if text.isascii():
+        return found
+    if not "".join(found).isalpha():  # other marks than spaces stand between letters
+        found = _WORD.findall(plain)
     return " ".join(found).lower().split(" ") if found else []
 
 
@@ -77,9 +84,9 @@ class ToxicityModel:
     def found_cues(self, words: list[str]) -> dict[int, list[int]]:
         """Places of the words that carry cues, with their cue numbers."""
         gate, cues = self.gate, self.cues
-        near = [i for i, word in enumerate(words) if word[:_GATE] in gate]
-        held = ((i, [cues[m] for m in _marks(words[i]) if m in cues]) for i in near)
-        return {i: marks for i, marks in held if marks}
+        near = {word: [cues[m] for m in _marks(word) if m in cues] for word in set(words) if word[:_GATE] in gate}
+        held = {word: marks for word, marks in near.items() if marks}
+        return {i: held[word] for i, word in enumerate(words) if word in held} if held else {}
 
     def marginals(self, words: list[str]) -> dict[int, float]:
         """For each place with a cue, the chance that its word is toxic, by forward-backward."""
