@@ -7,7 +7,7 @@ from itertools import product
 
 import numpy as np
 
-from tabreg.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
+from tabreg.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity, words_of
 
 
 def test_marginals_match_the_sum_over_all_taggings():
@@ -52,3 +52,14 @@ def test_without_labels_every_text_scores_low(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r.predicted for r in score_toxicity(docs, model).collect()] == [0]
+
+
+def test_words_are_runs_of_letters_in_lower_case():
+    cases = {
+        "": [],
+        "A\x00b_c\x1cd1E": ["a", "b", "c", "d", "e"],
+        "“Quoted” words—here": ["quoted", "words", "here"],
+        "Été CHAUD": ["été", "chaud"],
+        "x²y É": ["x²y", "é"],
+    }
+    assert {text: words_of(text) for text in cases} == cases
