@@ -1,10 +1,10 @@
 """Removal of repeated multi-line chunks whose borders are set by their content.
 
-A rolling hash over the hashes of the last lines ends a chunk wherever it takes certain
-values.  The same lines therefore fall into the same chunks wherever they stand, and a line
-put in or taken out moves only the borders next to it.  Chunks of several lines that occur
-again anywhere in the corpus are removed from all places but the first, after the bytes of
-both have been compared.
+A hash rolls over every line with text and the next one.  Wherever the pair stood before,
+a chunk goes on; it ends where the corpus holds nothing like the next pair.  So a repeated
+passage is found at its full length from two lines on, wherever it stands, and a line put in
+or taken out moves only the borders next to it.  Chunks are removed from all places but the
+first, after the bytes of both have been compared.
 """
 
 from __future__ import annotations
@@ -21,39 +21,29 @@ from xxhash import xxh64_intdigest
 from tabreg.llm.components import stored
 from tabreg.llm.tables import read_table
 
-#: A border follows a line if the rolling hash of it and the line before leaves 0 modulo this.
-MEAN_LINES = 4
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: Hashes of repeated chunks sent to every executor at most: 16 bytes each.
+#: Hashes of repeated pairs of lines sent to every executor at most: 16 bytes each.
 _MOST_SENT = 1 << 21
 
 
-def chunks(text: bytes, mean_lines: int = MEAN_LINES) -> list[tuple[int, int]]:
-    """Start and end of each chunk of at least two lines that aren't all blank; the last line's break is left out."""
-    lines = text.split(b"\n")
-    if len(lines) < 2:
-        return []
-    hashes = np.fromiter(map(xxh64_intdigest, lines), np.uint64, len(lines))
-    rolled = np.r_[np.uint64(0), hashes[:-1]] * _FACTOR + hashes
-    rolled = (rolled ^ rolled >> np.uint64(31)) * _FACTOR >> np.uint64(33)
-    last = np.flatnonzero(np.r_[rolled[:-1] % np.uint64(mean_lines) == 0, True])
-    ends = np.cumsum([len(line) + 1 for line in lines]) - 1
-    first = np.r_[0, last[:-1] + 1]
-    starts = np.r_[0, ends + 1][first]
-    several = last > first
-    spans = zip(starts[several].tolist(), ends[last[several]].tolist(), strict=True)
-    return [(a, b) for a, b in spans if text[a:b].strip()]
-
-
-def _chunk_table(rows: DataFrame, mean_lines: int, with_bytes: bool) -> DataFrame:
-    """``(id, ref, start, digest)``, and the ``bytes`` if asked for, of every chunk of ``rows(id, ref, text)``."""
+def chunks(text: bytes) -> list[tuple[int, int]]:
+    """Start and end of each smallest chunk: a line that isn't blank, the next such line, and blank ones between."""
+    held, at = [], 0
+    for line in text.split(b"\n"):
+        if line.strip():
+            held.append((at, at + len(line)))
+        at += len(line) + 1
+    return [(a, b) for (a, _), (_, b) in zip(held, held[1:], strict=False)]
+
+
+def _chunk_table(rows: DataFrame, with_bytes: bool) -> DataFrame:
+    """``(id, ref, start, digest)``, and the ``bytes`` if asked for, of every smallest chunk of ``rows(id, ref, text)``."""
     names = ["id", "ref", "start", "digest", *["bytes"] * with_bytes]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.slice(at, 1024)
-                held = [(i, a, t[a:b]) for i, t in enumerate(part.column(2).cast(pa.binary()).to_pylist()) for a, b in chunks(t, mean_lines)]
+                held = [(i, a, t[a:b]) for i, t in enumerate(part.column(2).cast(pa.binary()).to_pylist()) for a, b in chunks(t)]
                 row = pa.array([h[0] for h in held], pa.int64())
                 digests = np.array([xxh64_intdigest(h[2]) for h in held], np.uint64).view(np.int64)
                 columns = [part.column(0).take(row), part.column(1).take(row), pa.array([h[1] for h in held], pa.int64()), pa.array(digests)]
@@ -64,36 +54,39 @@ def _chunk_table(rows: DataFrame, mean_lines: int, with_bytes: bool) -> DataFram
 
 
 def _without(text: str | None, found: list | None) -> str | None:
-    """The text without the chunks that are the same bytes as their first occurrence."""
+    """The text without the chunks that are the same bytes as their first occurrence; chunks may overlap."""
     if text is None or found is None:
         return text
     raw, kept, at = text.encode("utf-8", "surrogatepass"), [], 0
     for start, chunk in sorted({(f["start"], bytes(f["bytes"])) for f in found}):
-        if start >= at and raw[start : start + len(chunk)] == chunk and raw[start + len(chunk) : start + len(chunk) + 1] in (b"", b"\n"):
+        end = start + len(chunk)
+        if raw[start:end] == chunk and raw[end : end + 1] in (b"", b"\n"):
             if start > at:
                 kept.append(raw[at : start - 1])
-            at = start + len(chunk) + 1
+            at = max(at, end + 1)
     if at <= len(raw):
         kept.append(raw[at:])
     return b"\n".join(kept).decode("utf-8", "surrogatepass")
 
 
-def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mean_lines: int = MEAN_LINES) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every multi-line chunk of ``text_col`` removed that occurred before.
 
-    The first place is the one of the smallest id, then the first in the text.  Rows with equal id and text
-    count as one place and stay alike.  Single lines and blank chunks are never removed; null and empty texts
-    stay as they are; a null id comes before all others.  All columns and rows stay, in any order.
+    A chunk is two or more lines with text, and the blank lines between them.  The first place is the one of the
+    smallest id, then the first in the text; every line that is removed stays at its own first place.  Rows with
+    equal id and text count as one place and stay alike.  Single lines are never removed, nor is a chunk that
+    overlaps its first place; null and empty texts stay as they are; a null id comes before all others.  All
+    columns and rows stay, in any order.
     """
     key = F.struct(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"), F.xxhash64(F.col(text_col)).alias("ref"))
     keyed = docs.withColumn("_key", key)
     rows = keyed.select("_key.id", "_key.ref", F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    again = stored(_chunk_table(rows, mean_lines, False).groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"))
+    again = stored(_chunk_table(rows, False).groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"))
     sent = F.broadcast(again) if again.count() <= _MOST_SENT else again
     place = F.struct("id", "ref", "start", "bytes")
-    first = _chunk_table(rows, mean_lines, True).join(sent, "digest", "left_semi").groupBy("digest").agg(F.min(place).alias("first"))
-    places = _chunk_table(rows, mean_lines, False).join(sent, "digest", "left_semi")
-    later = places.join(stored(first), "digest").where("struct(id, ref, start) != struct(first.id, first.ref, first.start)")
+    first = _chunk_table(rows, True).join(sent, "digest", "left_semi").groupBy("digest").agg(F.min(place).alias("first"))
+    places = _chunk_table(rows, False).join(sent, "digest", "left_semi")
+    later = places.join(stored(first), "digest").where("struct(id, ref) != struct(first.id, first.ref) or start > first.start + length(first.bytes)")
     found = later.groupBy(F.struct("id", "ref").alias("_key")).agg(F.collect_set(F.struct("start", "first.bytes")).alias("_found"))
     cut = F.pandas_udf(lambda text, found: pd.Series([_without(t, f) for t, f in zip(text, found, strict=True)], dtype=object), "string")
     # Called nondeterministic so that a later filter on the result doesn't compute it a second time.

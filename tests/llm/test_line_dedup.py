@@ -36,6 +36,23 @@ def test_only_the_first_occurrence_stays(spark):
     assert all(line in kept for line in text[2].split("\n"))  # what stays keeps its order
 
 
+def test_short_shared_passages_go_wherever_they_stand(spark):
+    shared = [lines(100 + i, 2 + i % 5) for i in range(40)]
+    own = [[f"{i} {j} own" for j in range(4)] for i in range(80)]
+    texts = [[*own[i][:2], *shared[i % 40], *own[i][2:]] for i in range(80)]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text.split("\n") for r in remove_repeated_chunks(docs).collect()}
+    assert got == {i: texts[i] if i < 40 else own[i] for i in range(80)}
+
+
+def test_overlaps_blank_lines_and_single_lines(spark):
+    # Lines made up for the test.
+    texts = ["a\nb\nc", "b\nc\nd", "x\n\na\n\ny", "a\n\ny\nz", "s\ns\ns", "t\nt\nt\nt\nt", "a\n\nq", "c\nd\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in remove_repeated_chunks(docs).orderBy("doc_id").collect()]
+    assert got == ["a\nb\nc", "d", "x\n\na\n\ny", "z", "s\ns\ns", "t\nt", "a\n\nq", ""]
+
+
 def test_chunks_with_other_bytes_stay():
     found = lambda start, chunk: [{"start": start, "bytes": chunk}]
     assert _without("a\nb\nc\nd", found(2, b"b\nc")) == "a\nd"
