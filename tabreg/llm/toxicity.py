@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -39,8 +39,9 @@ _WORD = re.compile(r"[^\W\d_]+")
 _LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 _BEGINNING, _GATE = 5, 4
 _STRETCH = 32
-#: Stretches of at most 32 words that the field is fitted to.
+#: Different stretches of at most 32 words that the field is fitted to, and how many more a rare cue brings its own up to.
 SAMPLE_STRETCHES = 5_000
+_FOR_EACH_CUE = 16
 _LONGEST_RUN = 256
 #: Labels sent to every executor at most; more are joined by a shuffle.
 _MOST_SENT = 1 << 21
@@ -165,8 +166,15 @@ def _find_cues(rows: DataFrame, least: int, lift: float) -> dict[str, int]:
     return {m: i for i, m in enumerate(sorted(kept), 1)}
 
 
+def _cues_in(stretch: bytes) -> set[int]:
+    return set(np.frombuffer(stretch, np.int32).reshape(_STRETCH, 3)[:, :2].ravel().tolist()) - {0}
+
+
 def _stretches(rows: DataFrame, model: ToxicityModel, most: int) -> list:
-    """At most ``most`` stretches of words that hold a cue: two cue numbers for each word, and whether it counts as toxic."""
+    """Different stretches of words that hold a cue, with their number ``n``: ``most`` of them, and some for each cue rare in these.
+
+    For each word a stretch has two cue numbers and whether it counts as toxic.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,12 +188,32 @@ def _stretches(rows: DataFrame, model: ToxicityModel, most: int) -> list:
                 out += [s.tobytes() for s in stretches.values()]
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["stretch"])
 
-    found = rows.mapInArrow(cut, "stretch binary")
-    return found.orderBy(F.xxhash64("stretch"), "stretch").limit(most).collect()
+    # Equal stretches are counted first, so that frequent ones take one place each.
+    found = stored(rows.mapInArrow(cut, "stretch binary").groupBy("stretch").agg(F.count("*").alias("n")))
+    order = [F.xxhash64("stretch"), F.col("stretch")]
+    sample = found.orderBy(*order).limit(most).collect()
+    if len(sample) < most:
+        return sample
+    held = Counter(cue for r in sample for cue in _cues_in(r.stretch))
+    rare = set(range(1, len(model.cues) + 1)) - {cue for cue, n in held.items() if n >= _FOR_EACH_CUE}
 
+    def with_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [(i, cue) for i, s in enumerate(batch.column(0).to_pylist()) for cue in _cues_in(s) & rare]
+            at = pa.array([i for i, _ in pairs], pa.int64())
+            columns = [pa.array([cue for _, cue in pairs], pa.int32()), batch.column(0).take(at), batch.column(1).take(at)]
+            yield pa.RecordBatch.from_arrays(columns, names=["cue", "stretch", "n"])
 
-def _fit_field(stretches: np.ndarray, cues: int, rounds: int = 150) -> tuple[np.ndarray, np.ndarray]:
-    """Cue weights (the first for every word) and transitions of greatest penalised likelihood, by gradient steps."""
+    place = F.row_number().over(Window.partitionBy("cue").orderBy(*order))
+    more = found.mapInArrow(with_rare, "cue int, stretch binary, n long").withColumn("place", place).where(F.col("place") <= _FOR_EACH_CUE)
+    return list({bytes(r.stretch): r for r in [*sample, *more.select("stretch", "n").collect()]}.values()) if rare else sample
+
+
+def _fit_field(stretches: np.ndarray, times: np.ndarray, cues: int, rounds: int = 150) -> tuple[np.ndarray, np.ndarray]:
+    """Cue weights (the first for every word) and transitions of greatest penalised likelihood, by gradient steps.
+
+    Each stretch counts as often as ``times`` says.
+    """
     marks, tags = stretches[:, :, :2], stretches[:, :, 2]
     count, length = tags.shape
     params = np.zeros(cues + 5)
@@ -204,17 +232,17 @@ def _fit_field(stretches: np.ndarray, cues: int, rounds: int = 150) -> tuple[np.
         for t in range(length - 1, 0, -1):
             later = emit[:, t] * back[t]
             both = ahead[t - 1][:, :, None] * step * later[:, None, :]
-            pairs += (both / both.sum((1, 2), keepdims=True)).sum(0)
+            pairs += (both * (times / both.sum((1, 2)))[:, None, None]).sum(0)
             back[t - 1] = later @ step.T
             back[t - 1] /= back[t - 1].sum(1, keepdims=True)
         chance = ahead * back
         chance = (chance[:, :, 1] / chance.sum(2)).T
-        gap = tags - chance
+        gap = (tags - chance) * times[:, None]
         slope = np.zeros(cues + 5)
         slope[0] = gap.sum()
         slope[1 : cues + 1] = sum(np.bincount(marks[:, :, k].ravel(), gap.ravel(), cues + 1) for k in (0, 1))[1:]
         seen = np.zeros((2, 2))
-        np.add.at(seen, (tags[:, :-1].ravel(), tags[:, 1:].ravel()), 1)
+        np.add.at(seen, (tags[:, :-1].ravel(), tags[:, 1:].ravel()), np.repeat(times, length - 1))
         slope[cues + 1 :] = (seen - pairs).ravel()
         slope = slope / count - 1e-4 * params
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
@@ -244,8 +272,9 @@ def learn_toxicity(
     """Learn from the documents that ``labels`` marks 0 or 1.
 
     ``least`` is in how many different surroundings a cue must stand in toxic documents, ``lift``
-    how many times likelier it must be there.  The field is fitted to at most ``sample`` stretches
-    of 32 words; all counts cover every labelled document.  An id labelled both ways counts as toxic.
+    how many times likelier it must be there.  The field is fitted to ``sample`` different stretches
+    of 32 words at most, and up to 16 more for each cue that is rare in these; equal stretches are
+    counted.  All counts cover every labelled document.  An id labelled both ways counts as toxic.
     Without toxic labels the model holds no cues and scores every text alike, below one half.
     """
     rows = _labelled(docs, id_col, text_col, labels, label_col)
@@ -253,8 +282,9 @@ def learn_toxicity(
     model = ToxicityModel(cues, np.zeros(len(cues) + 1))
     if not cues:
         return model
-    stretches = [np.frombuffer(r.stretch, np.int32).reshape(_STRETCH, 3) for r in _stretches(rows, model, sample)]
-    model = ToxicityModel(cues, *_fit_field(np.stack(stretches), len(cues)))
+    found = _stretches(rows, model, sample)
+    stretches = np.stack([np.frombuffer(r.stretch, np.int32).reshape(_STRETCH, 3) for r in found])
+    model = ToxicityModel(cues, *_fit_field(stretches, np.array([r.n for r in found], float), len(cues)))
     total = F.pandas_udf(lambda text: _totals(text, model), "double")
     level = F.round(F.log1p(total("text")), 1).alias("level")
     levels = rows.select(level, "toxic").groupBy("level", "toxic").agg(F.count("*").alias("n"))

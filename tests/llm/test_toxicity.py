@@ -48,6 +48,21 @@ def test_toxic_documents_and_words_are_found(spark):
     assert [r.predicted for r in score_toxicity(odd, model).collect()] == [0, 0]
 
 
+def test_rare_cues_are_learned_beside_a_frequent_one(spark):
+    # Words made up for the test: one frequent insult in many copies, and twenty rare ones.
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdef", k=5))
+    copies = [(" ".join(["grobbel", word()]), 1) for _ in range(800)]
+    rare = [f"{chr(103 + i)}zz" for i in range(20)]
+    toxic = [(" ".join([*(word() for _ in range(rng.randrange(30))), r, word()]), 1) for r in rare for _ in range(8)]
+    clean = [(" ".join(word() for _ in range(20)), 0) for _ in range(1000)]
+    rows = [(i, text, label) for i, (text, label) in enumerate([*copies, *toxic, *clean])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(table.drop("toxic"), table.drop("text"), sample=20)
+    assert {*rare, "grobbel"} <= model.cues.keys()
+    assert all(model.weights[model.cues[cue]] > 1 for cue in [*rare, "grobbel"])
+
+
 def test_without_labels_every_text_scores_low(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
