@@ -33,9 +33,16 @@ def drop_repeated_chunks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id").select(COLUMNS)
+    """The document with the smallest id of each group of near duplicates.
+
+    Different texts may share an id or have none: of those the lowest hash of id and text decides, and a null id comes last.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed, id_col="_key").select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    ids = keyed.select("_key", "doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")
+    first = groups.join(ids, "_key").groupBy("component_id").agg(F.min(order).alias("first")).select("first._key")
+    return keyed.dropDuplicates(["_key"]).join(first, "_key").select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
