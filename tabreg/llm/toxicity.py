@@ -131,8 +131,10 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str, labels: DataFrame, la
 
 
 def _find_cues(rows: DataFrame, least: int, lift: float) -> dict[str, int]:
-    """Cues numbered from 1, from the words of all labelled documents."""
-    sizes = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    """Cues numbered from 1, from the words of all labelled documents; copies of a text count as one."""
+    rows = rows.withColumn("ref", F.xxhash64("text"))
+    texts = stored(rows.groupBy("toxic", "ref").agg(F.count("*").alias("copies")))
+    sizes = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not sizes.get(1):
         return {}
 
@@ -143,24 +145,29 @@ def _find_cues(rows: DataFrame, least: int, lift: float) -> dict[str, int]:
                 seen = {(m, xxh64_intdigest(f"{a} {b}") >> 1) for a, w, b in zip(["", *words], words, [*words[1:], ""], strict=False) for m in _marks(w) if m}
                 yield pa.RecordBatch.from_pylist([{"mark": m, "near": n} for m, n in seen], schema=pa.schema([("mark", pa.string()), ("near", pa.int64())]))
 
-    # A mark must show in a fixed share of the toxic documents, so their number is bounded at every size.
+    # A mark must show in a fixed share of the toxic texts, so their number is bounded at every size.
     enough = max(least, int(sizes[1] * 0.002))
     seen = rows.where("toxic = 1").select("text").mapInArrow(surroundings, "mark string, near long").distinct()
     candidates = {r.mark: r.n for r in seen.groupBy("mark").agg(F.count("*").alias("n")).where(F.col("n") >= enough).collect()}
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[tuple[int, str]] = Counter()
+        found: Counter[tuple[int, str, int]] = Counter()
         for batch in batches:
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for text, label, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = set(words_of(text))
-                found.update((label, m) for m in {m for w in words for m in _marks(w)} & candidates.keys())
-        labels, marks = zip(*found, strict=True) if found else ((), ())
+                found.update((label, m, copies) for m in {m for w in words for m in _marks(w)} & candidates.keys())
+        labels, marks, copies = zip(*found, strict=True) if found else ((), (), ())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(labels, pa.int32()), pa.array(marks, pa.string()), pa.array(list(found.values()), pa.int64())], names=["toxic", "mark", "n"]
+            [pa.array(labels, pa.int32()), pa.array(marks, pa.string()), pa.array(copies, pa.int64()), pa.array(list(found.values()), pa.int64())],
+            names=["toxic", "mark", "copies", "n"],
         )
 
-    counted = rows.select("text", "toxic").mapInArrow(documents, "toxic int, mark string, n long")
-    held = {(r.toxic, r.mark): r.n for r in counted.groupBy("toxic", "mark").agg(F.sum("n").alias("n")).collect()}
+    several = texts.where("copies > 1")
+    several = F.broadcast(several) if several.count() <= _MOST_SENT else several
+    shared = rows.join(several, ["toxic", "ref"], "left").select("text", "toxic", F.coalesce("copies", F.lit(1)).alias("copies"))
+    counted = shared.mapInArrow(documents, "toxic int, mark string, copies long, n long").groupBy("toxic", "mark", "copies").agg(F.sum("n").alias("n"))
+    # Each of a text's copies was counted, so their sum is a whole multiple.
+    held = {(r.toxic, r.mark): r.n for r in counted.groupBy("toxic", "mark").agg(F.sum(F.expr("n div copies")).alias("n")).collect()}
     rate = lambda label, mark: (held.get((label, mark), 0) + 0.5) / (sizes.get(label, 0) + 1)
     kept = [m for m in candidates if rate(1, m) >= lift * rate(0, m)]
     return {m: i for i, m in enumerate(sorted(kept), 1)}

@@ -63,6 +63,15 @@ def test_rare_cues_are_learned_beside_a_frequent_one(spark):
     assert all(model.weights[model.cues[cue]] > 1 for cue in [*rare, "grobbel"])
 
 
+def test_copies_of_a_toxic_text_do_not_hide_other_cues(spark):
+    # Words made up for the test.
+    rng = random.Random(4)
+    text = lambda *more: " ".join([*("".join(rng.choices("abcdef", k=5)) for _ in range(8)), *more, "end"])
+    texts = [(text("grobbel"), 1) for _ in range(6)] + [(text(), 0) for _ in range(300)] + [(text("other"), 1)] * 4000
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, toxic int")
+    assert "grobbel" in learn_toxicity(table.drop("toxic"), table.drop("text")).cues
+
+
 def test_without_labels_every_text_scores_low(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
