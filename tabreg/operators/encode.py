@@ -26,9 +26,11 @@ from tabreg.spec import POSTINGS, TableSpec, encoded_name
 VOCABULARY_SCHEMA = "column string, value string, rows bigint, rank int"
 
 
-def learn_vocabulary(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+def learn_vocabulary(df: DataFrame, columns: tuple[str, ...], by: tuple[str, ...] = ()) -> DataFrame:
     """One row per (column, distinct non-null value): rows carrying it and its rank.
 
+    With ``by``, each combination of those columns (never null) has its own vocabularies.
+
     The columns are stacked into (column, value) pairs so that one scan and one
     aggregation serve all of them.  The counts are sorted across tasks, and each
     rank is a global position minus its column's first.
@@ -39,18 +41,18 @@ def learn_vocabulary(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
         F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
     )
     counts = (
-        df.select(pairs.alias("pair"))
-        .select("pair.column", "pair.value")
+        df.select(*by, pairs.alias("pair"))
+        .select(*by, "pair.column", "pair.value")
         .where(F.col("value").isNotNull())
-        .groupBy("column", "value")
+        .groupBy(*by, "column", "value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    order = [F.col("column").asc(), F.col("rows").desc(), F.col("value").asc()]
+    order = [*[F.col(c).asc() for c in by], F.col("column").asc(), F.col("rows").desc(), F.col("value").asc()]
     positioned = with_position(counts, None, "_position", order=order)
-    starts = positioned.groupBy("column").agg(F.min("_position").alias("_start"))
-    # One row per categorical column: a bounded broadcast.
-    ranked = positioned.join(F.broadcast(starts), on="column")
-    return ranked.select("column", "value", "rows", (F.col("_position") - F.col("_start")).cast("int").alias("rank"))
+    starts = positioned.groupBy(*by, "column").agg(F.min("_position").alias("_start"))
+    # One row per categorical column, and per group if there are any: a bounded broadcast without groups.
+    ranked = positioned.join(starts if by else F.broadcast(starts), on=[*by, "column"])
+    return ranked.select(*by, "column", "value", "rows", (F.col("_position") - F.col("_start")).cast("int").alias("rank"))
 
 
 @dataclass

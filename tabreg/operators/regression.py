@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,25 +75,37 @@ def assembled(df: DataFrame, spec: TableSpec = POSTINGS) -> DataFrame:
     return assembler.transform(df.select(*spec.features, spec.label)).select("features", spec.label)
 
 
+def moments(spec: TableSpec = POSTINGS) -> list[Column]:
+    """Aggregates ``s0``, ``s1``, ... of encoded rows: count, counts, means and covariances of features and label."""
+    columns = [*spec.features, spec.label]
+    sums = [F.count("*"), *[F.count(c) for c in columns], *[F.avg(c) for c in columns]]
+    sums += [F.covar_pop(F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")) for i in range(len(columns)) for j in range(i + 1)]
+    return [s.alias(f"s{i}") for i, s in enumerate(sums)]
+
+
 def moment_rows(encoded: DataFrame, spec: TableSpec = POSTINGS) -> DataFrame:
     """A few weighted (features, label) rows with the count, means and covariances of all ``encoded`` rows.
 
     The regression depends on its rows only through these moments, so one pass over the data
-    serves any number of settings.  For k columns there are 2k rows: the means, moved both ways
-    along each principal axis.  A constant feature stays exactly constant.
+    serves any number of settings.
     """
-    columns = [*spec.features, spec.label]
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1)]
-    sums = [F.count("*"), *[F.count(c) for c in columns], *[F.avg(c) for c in columns]]
-    sums += [F.covar_pop(F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")) for i, j in pairs]
-    n, *rest = encoded.agg(*[s.alias(f"s{i}") for i, s in enumerate(sums)]).first()
+    return rows_with_moments(encoded.sparkSession, list(encoded.agg(*moments(spec)).first()), spec)
+
+
+def rows_with_moments(spark: SparkSession, values: list, spec: TableSpec = POSTINGS) -> DataFrame:
+    """Weighted (features, label) rows whose :func:`moments` are ``values``.
+
+    For k columns there are 2k rows: the means, moved both ways along each principal axis.  A
+    constant feature stays exactly constant.
+    """
+    n, *rest = values
     if n == 0:
         raise ValueError("cannot fit a model on no rows")
-    size = len(columns)
+    size = len(spec.features) + 1
     if any(held != n for held in rest[:size]):
         raise ValueError("cannot fit a model on rows with missing features or labels")
     means, spread = np.array(rest[size : 2 * size], float), np.zeros((size, size))
-    for (i, j), value in zip(pairs, rest[2 * size :], strict=True):
+    for (i, j), value in zip([(i, j) for i in range(size) for j in range(i + 1)], rest[2 * size :], strict=True):
         spread[i, j] = spread[j, i] = value
     varies = np.diag(spread) > 0
     scale = np.sqrt(np.where(varies, np.diag(spread), 1.0))
@@ -101,7 +113,7 @@ def moment_rows(encoded: DataFrame, spec: TableSpec = POSTINGS) -> DataFrame:
     moves = (axes * np.sqrt(np.maximum(values, 0) * size)).T * np.where(varies, scale, 0.0)
     rows = [(Vectors.dense(r[:-1]), float(r[-1]), n / (2 * size)) for r in np.vstack([means + moves, means - moves])]
     schema = T.StructType([T.StructField("features", VectorUDT()), T.StructField(spec.label, T.DoubleType()), T.StructField(WEIGHT, T.DoubleType())])
-    return encoded.sparkSession.createDataFrame(rows, schema).coalesce(1)
+    return spark.createDataFrame(rows, schema).coalesce(1)
 
 
 def fit_assembled(vectors: DataFrame, setting: Setting, spec: TableSpec = POSTINGS) -> LinearWeights:

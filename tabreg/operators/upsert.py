@@ -65,22 +65,31 @@ def read_current(spark: SparkSession, table_dir: str, schema: str) -> tuple[Data
     return spark.read.schema(schema).parquet(f"{table_dir}/{latest.folder}"), latest.version
 
 
+def write_version(spark: SparkSession, merged: DataFrame, table_dir: str, version: int) -> DataFrame:
+    """Write ``merged`` as the given version of a current table and return it as read back.
+
+    The version's folder is listed as completed once its data is written.  A merge that fails half-way is
+    never listed: its folder is ignored and the previous version stays current.  A table has one writer at a
+    time; if another one listed the same version meanwhile, an error says so.
+    """
+    folder = f"version-{version}-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(f"{table_dir}/{folder}")
+    entry = spark.createDataFrame([(version, folder)], "version int, folder string")
+    entry.coalesce(1).write.mode("append").parquet(_completed(table_dir))
+    if spark.read.parquet(_completed(table_dir)).where(F.col("version") == version).count() > 1:
+        raise RuntimeError(f"two merges into {table_dir} ran at once: run the one that is missing again")
+    return spark.read.schema(merged.schema).parquet(f"{table_dir}/{folder}")
+
+
 def upsert(
     spark: SparkSession, updates: DataFrame, table_dir: str, key: str, value_columns: tuple[str, ...]
 ) -> DataFrame:
     """Merge ``updates`` into the current table under ``table_dir`` and write it as the next version.
 
-    New keys are inserted and keys with a newer row are replaced.  Each merge writes
-    a new folder and then lists it as completed.  A merge that fails half-way is
-    never listed: its folder is ignored and the previous version stays current.
-    Returns the new version as read back.
+    New keys are inserted and keys with a newer row are replaced.  Returns the new version as read back.
     """
     schema = ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in updates.select(key, *value_columns, "drop_date").schema.fields
     ) + ", source_line_id bigint"
     current, version = read_current(spark, table_dir, schema)
-    folder = f"version-{version + 1}-{uuid.uuid4().hex[:12]}"
-    merge_current(current, updates, key, value_columns).write.parquet(f"{table_dir}/{folder}")
-    entry = spark.createDataFrame([(version + 1, folder)], "version int, folder string")
-    entry.coalesce(1).write.mode("append").parquet(_completed(table_dir))
-    return spark.read.schema(schema).parquet(f"{table_dir}/{folder}")
+    return write_version(spark, merge_current(current, updates, key, value_columns), table_dir, version + 1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabreg.operators import prepare, tuning
+from tabreg.operators.history import merge_history
 from tabreg.operators.upsert import latest_per_key, upsert
 from tabreg.plans.salary_job import SalaryJob
 from tabreg.session import new_work_dir
@@ -85,10 +86,28 @@ def current_open_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert(spark, rows, new_work_dir(spark, "current-open-postings"), POSTINGS.key, POSTING_VALUES)
 
 
+def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each posting with the dates it was valid.
+
+    Files that came within a day of their drop date are merged first; then the late ones are inserted where
+    they belong.
+    """
+    loaded = feed.write_feed(feed.load_feed(_lines(spark, data_dir)), new_work_dir(spark, "feed"))
+    rows = loaded.postings.where(F.col("kind") == "train_features")
+    late = loaded.files.where("hours_late > 24").select("file_name")
+    table = new_work_dir(spark, "posting-history")
+    merge_history(spark, rows.join(late, "file_name", "left_anti"), table, POSTINGS.key, POSTING_VALUES)
+    return merge_history(spark, rows.join(late, "file_name", "left_semi"), table, POSTINGS.key, POSTING_VALUES)
+
+
 def training_table_from_current(postings: DataFrame, labels: DataFrame) -> DataFrame:
     """Current postings with a current positive label (exact key), normalised and widened as for training."""
-    positive = prepare.positive_labels(labels.select("jobId", "salary"))
-    joined = postings.select(*POSTINGS.columns).join(positive, on=POSTINGS.key, how="inner")
+    return normalised_training_rows(postings.select(*POSTINGS.columns).join(labels.select("jobId", "salary"), on=POSTINGS.key))
+
+
+def normalised_training_rows(joined: DataFrame) -> DataFrame:
+    """Postings with a ``salary`` over zero, text normalised, numbers widened, the salary renamed to the label."""
+    joined = prepare.positive_labels(joined)
     widened = prepare.widen(joined, (*POSTINGS.numeric, "salary"))
     return prepare.normalize_strings(widened, POSTINGS.strings).withColumnRenamed("salary", POSTINGS.label)
 
@@ -121,7 +140,7 @@ def feed_salary_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = feed_salary_job(spark, _lines(spark, data_dir), tables.read_grid(spark, data_dir))
     root = new_work_dir(spark, "feed-salary-job")
     job.run(f"{root}/predictions", overwrite=True, reports_path=f"{root}/reports")
-    return read_csv(spark, f"{root}/predictions", PREDICTION_SCHEMA)
+    return read_csv(spark, f"{root}/predictions", PREDICTION_SCHEMA, multi_line=True)
 
 
 def drop_lateness(files: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from tabreg.operators import split as splits
 from tabreg.operators.encode import Vocabulary, feature_array, learn_vocabulary
 from tabreg.operators.order import with_position
 from tabreg.operators.regression import Setting, fit_linear
-from tabreg.plans import feed_job
+from tabreg.plans import backtest, feed_job, pay_reports
 from tabreg.plans.salary_job import SalaryJob
 from tabreg.session import new_work_dir, written
 from tabreg.sources import tables
@@ -296,7 +296,7 @@ def salary_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SalaryJob.from_tables(spark, data_dir)
     root = new_work_dir(spark, "salary-job")
     job.run(f"{root}/predictions", overwrite=True, reports_path=f"{root}/reports")
-    return read_csv(spark, f"{root}/predictions", feed_job.PREDICTION_SCHEMA)
+    return read_csv(spark, f"{root}/predictions", feed_job.PREDICTION_SCHEMA, multi_line=True)
 
 
 # -- the stock MLlib evaluation ----------------------------------------------------
@@ -370,6 +370,14 @@ def category_value_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.category_value_variants(training_postings(spark, data_dir), scoring_postings(spark, data_dir))
 
 
+# -- what jobs pay ------------------------------------------------------------------
+
+model_comparison = pay_reports.model_comparison
+salary_ranges = pay_reports.salary_ranges
+comparable_salaries = pay_reports.comparable_salaries
+salary_guide = pay_reports.salary_guide
+
+
 # -- the raw feed --------------------------------------------------------------------
 
 feed_ingest = feed_job.feed_ingest
@@ -383,3 +391,5 @@ current_open_postings = feed_job.current_open_postings
 feed_training_table = feed_job.feed_training_table
 feed_salary_model_job = feed_job.feed_salary_model_job
 feed_drop_lateness = feed_job.feed_drop_lateness
+posting_history = feed_job.posting_history
+feed_backtest = backtest.feed_backtest

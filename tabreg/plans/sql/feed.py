@@ -137,6 +137,18 @@ SELECT {', '.join(f'{_norm("p." + c)} AS {c}' for c in ('jobId', *CATEGORIES))},
 FROM current_postings AS p JOIN current_labels AS l ON p.jobId = l.jobId
 WHERE p.newest = 1 AND l.newest = 1 AND l.salary > 0"""
 
+POSTING_HISTORY_SQL = f"""WITH {PARSE_CTES}, observed AS (
+  SELECT {_POSTING_VALUES}, drop_date FROM postings WHERE kind = 'train_features'
+  QUALIFY row_number() OVER (PARTITION BY jobId, drop_date ORDER BY line_id DESC) = 1
+), states AS (
+  SELECT *, row({', '.join(POSTING_COLUMNS[1:])}) AS state FROM observed
+), changes AS (
+  SELECT * FROM states
+  WINDOW dates AS (PARTITION BY jobId ORDER BY drop_date)
+  QUALIFY row_number() OVER dates = 1 OR state IS DISTINCT FROM lag(state) OVER dates
+)
+SELECT {_POSTING_VALUES}, drop_date AS valid_from, lead(drop_date) OVER (PARTITION BY jobId ORDER BY drop_date) AS valid_to FROM changes"""
+
 # Job name to reference SQL for the raw-feed jobs.
 FEED_STATEMENTS = {
     "feed_ingest": FEED_INGEST_SQL,
@@ -148,4 +160,5 @@ FEED_STATEMENTS = {
     "current_labels_upsert": CURRENT_LABELS_UPSERT_SQL,
     "current_open_postings": CURRENT_OPEN_POSTINGS_SQL,
     "feed_training_table": FEED_TRAINING_TABLE_SQL,
+    "posting_history": POSTING_HISTORY_SQL,
 }
