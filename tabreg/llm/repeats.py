@@ -37,7 +37,9 @@ _PIECE = 1 << 18
 _PLACES = np.uint64((1 << 20) - 1)
 _BASE = 0x9E3779B97F4A7C15
 _GROUP_BYTES = 1 << 21
-_MOST_SUFFIXES = 1 << 20
+#: Suffixes sorted and pairs compared byte by byte at a time; both only bound the memory of a task.
+_MOST_SUFFIXES = 1 << 17
+_MOST_PAIRS = 1 << 11
 _NO_ID = -(2**63)
 #: Names sent to every executor at most: 16 bytes each.
 _MOST_SENT = 1 << 21
@@ -176,15 +178,15 @@ def suffix_sort(hashes: PrefixHashes, data: np.ndarray, suffixes: np.ndarray, gr
     return order
 
 
-def repeated(data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, span: int) -> np.ndarray:
-    """Which ``suffixes`` share their first ``span`` bytes with another one of their ``group``."""
-    hashes, out = PrefixHashes(data), np.zeros(len(suffixes), bool)
+def repeated(hashes: PrefixHashes, data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, span: int) -> np.ndarray:
+    """Which ``suffixes`` of ``data`` share their first ``span`` bytes with another one of their ``group``."""
+    out = np.zeros(len(suffixes), bool)
     order = suffix_sort(hashes, data, suffixes, group, span)
     left, right = suffixes[order[:-1]], suffixes[order[1:]]
     pairs = np.flatnonzero((group[1:] == group[:-1]) & (hashes(left, span) == hashes(right, span)))
     reach = np.arange(span)
-    for at in range(0, len(pairs), 1 << 16):
-        some = pairs[at : at + (1 << 16)]
+    for at in range(0, len(pairs), _MOST_PAIRS):
+        some = pairs[at : at + _MOST_PAIRS]
         same = (data[left[some][:, None] + reach] == data[right[some][:, None] + reach]).all(1)
         if not same.all():  # two different strings have one hash: settle these groups by their bytes
             for g in np.unique(group[some[~same]]).tolist():
@@ -207,6 +209,7 @@ def _sorted_spans(table: pa.Table, span: int) -> pa.RecordBatch:
     starts = np.cumsum(count + span - 1) - (count + span - 1)
     number = np.cumsum(np.r_[False, name[1:] != name[:-1]])
     found_run, found_window = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    hashes = PrefixHashes(data)
     # Windows are equal only if the gram stands at the same place in them, so each such place is sorted by itself.
     slices = max(1, -(-int(count.sum()) // _MOST_SUFFIXES))
     width = -(-span // slices)
@@ -221,7 +224,7 @@ def _sorted_spans(table: pa.Table, span: int) -> pa.RecordBatch:
         _, inverse, sizes = np.unique(group[order], return_inverse=True, return_counts=True)
         order = order[sizes[inverse] > 1]
         if len(order):
-            hit = order[repeated(data, starts[run[order]] + window[order], group[order], span)]
+            hit = order[repeated(hashes, data, starts[run[order]] + window[order], group[order], span)]
             hit = hit[n[run[hit]] == 1]
             found_run.append(run[hit])
             found_window.append(window[hit])

@@ -75,7 +75,7 @@ def test_suffix_sort_orders_by_bytes_within_groups():
 def test_colliding_hashes_are_told_apart_by_their_bytes(monkeypatch):
     monkeypatch.setattr(repeats.PrefixHashes, "__call__", lambda self, at, length: np.zeros(len(at), np.uint64))
     data = np.frombuffer(b"aaaa" * 15 + b"bbbb" * 15 + b"aaaa" * 15, np.uint8)
-    assert repeats.repeated(data, np.array([0, 60, 120]), np.zeros(3, int), 60).tolist() == [True, False, True]
+    assert repeats.repeated(repeats.PrefixHashes(data), data, np.array([0, 60, 120]), np.zeros(3, int), 60).tolist() == [True, False, True]
 
 
 def test_repeated_ids_null_ids_extra_columns_and_empty_tables(spark):
