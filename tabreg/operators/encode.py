@@ -14,12 +14,12 @@ while it is small and joined by a shuffle when it isn't.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.operators.order import with_position
 from tabreg.session import written
 from tabreg.spec import POSTINGS, TableSpec, encoded_name
 
@@ -32,8 +32,8 @@ def learn_vocabulary(df: DataFrame, columns: tuple[str, ...], by: tuple[str, ...
     With ``by``, each combination of those columns (never null) has its own vocabularies.
 
     The columns are stacked into (column, value) pairs so that one scan and one
-    aggregation serve all of them.  The counts are sorted across tasks, and each
-    rank is a global position minus its column's first.
+    aggregation serve all of them.  The counts are sorted across tasks and written
+    once as a table; a rank is the row's place in that table less its column's first.
     """
     if not columns:
         return df.sparkSession.createDataFrame([], VOCABULARY_SCHEMA)
@@ -48,11 +48,19 @@ def learn_vocabulary(df: DataFrame, columns: tuple[str, ...], by: tuple[str, ...
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     order = [*[F.col(c).asc() for c in by], F.col("column").asc(), F.col("rows").desc(), F.col("value").asc()]
-    positioned = with_position(counts, None, "_position", order=order)
-    starts = positioned.groupBy(*by, "column").agg(F.min("_position").alias("_start"))
-    # One row per categorical column, and per group if there are any: a bounded broadcast without groups.
-    ranked = positioned.join(starts if by else F.broadcast(starts), on=[*by, "column"])
-    return ranked.select(*by, "column", "value", "rows", (F.col("_position") - F.col("_start")).cast("int").alias("rank"))
+    # The id tells a row's place: the partition above bit 33, the row within it below.
+    ordered = written(counts.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "vocabulary")
+    part = F.shiftright("_place", 33)
+    # One row for each stretch of a vocabulary that one partition holds.
+    parts = ordered.groupBy(*by, "column", part.alias("_part")).agg(F.min("_place").alias("first"), F.count("*").alias("n"))
+    before, moves = {}, {}
+    for *group, column, at, first, n in sorted(map(tuple, parts.collect())):
+        start = before.get((*group, column), 0)
+        moves[" ".join(map(str, (*group, column, at)))] = start - first
+        before[*group, column] = start + n
+    moves = F.from_json(F.lit(json.dumps(moves)), "map<string, bigint>")
+    rank = (F.col("_place") + F.element_at(moves, F.concat_ws(" ", *by, "column", part.cast("string")))).cast("int")
+    return ordered.select(*by, "column", "value", "rows", rank.alias("rank"))
 
 
 @dataclass
@@ -69,7 +77,7 @@ class Vocabulary:
     @classmethod
     def fit(cls, df: DataFrame, spec: TableSpec = POSTINGS) -> "Vocabulary":
         """Learn the vocabularies of ``spec.categorical`` from ``df``; only their sizes come back to the Spark driver."""
-        table = written(learn_vocabulary(df, spec.categorical), "vocabulary")
+        table = learn_vocabulary(df, spec.categorical)
         counted = table.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()
         sizes = {c: 0 for c in spec.categorical} | {r["column"]: int(r["n"]) for r in counted}
         return cls(columns=spec.categorical, table=table, sizes=sizes)

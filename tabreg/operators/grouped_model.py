@@ -35,7 +35,7 @@ class GroupedModel:
         The number of groups must be small enough for one fit each; rows are only limited by the cluster.
         """
         spark = df.sparkSession
-        vocabulary = written(learn_vocabulary(df, spec.categorical, (group,)), "vocabularies")
+        vocabulary = learn_vocabulary(df, spec.categorical, (group,))
         counts = [F.count(F.when(F.col("column") == c, 1)).alias(f"{c}Size") for c in spec.categorical]
         sizes = written(vocabulary.groupBy(group).agg(*counts), "vocabulary-sizes")
         found = cls(group, vocabulary, sizes, spec)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tabreg.functions.text import normalize
 from tabreg.operators.encode import Vocabulary
-from tabreg.operators.regression import LinearWeights, Setting, fit_assembled, fit_linear, moment_rows
+from tabreg.operators.regression import LinearWeights, Setting, fit_assembled, moment_rows
 from tabreg.operators.split import FIT, TRAINING, VALIDATION
 from tabreg.spec import DEFAULT_GRID, POSTINGS, TableSpec
 
@@ -167,5 +167,5 @@ def refit(split: DataFrame, setting: Setting, spec: TableSpec = POSTINGS) -> Sal
     """Relearn vocabularies and weights on the whole training side (fit and validation rows)."""
     training = split.where(F.col("side") == TRAINING)
     vocabulary = Vocabulary.fit(training, spec)
-    weights = fit_linear(vocabulary.encode(training), setting, spec)
+    weights = fit_assembled(moment_rows(vocabulary.encode(training), spec), setting, spec)
     return SalaryModel(vocabulary=vocabulary, weights=weights)

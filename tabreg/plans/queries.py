@@ -79,9 +79,7 @@ def normalize_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model-ready table; the clean-posting and labelled-row counts are logged as it is built."""
-    job = SalaryJob.from_tables(spark, data_dir)
-    job.log_preparation_counts()
-    return job.training_table()
+    return SalaryJob.from_tables(spark, data_dir).reported_training_table()
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +96,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table randomly split 90 / 10 with seed 1990."""
-    return splits.random_split(training_table(spark, data_dir))
+    return splits.random_split(SalaryJob.from_tables(spark, data_dir).training_table())
 
 
 # -- features and fitting ----------------------------------------------------
@@ -363,7 +361,7 @@ def key_case_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows whose salary is at least five times above or below the median of its job type and degree."""
-    return quality.label_outliers(training_table(spark, data_dir))
+    return quality.label_outliers(SalaryJob.from_tables(spark, data_dir).training_table())
 
 
 def category_value_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,13 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.numeric import truncate_to_int
 from tabreg.operators import evaluate, prepare, split, tuning
 from tabreg.operators.order import sorted_by
-from tabreg.session import written
+from tabreg.session import intermediate_tables, written
 from tabreg.sources import tables
 from tabreg.sources.csv import read_csv, write_single_csv
 from tabreg.spec import EXPORT_KEY, POSTING_SCHEMA, POSTINGS, SALARY_SCHEMA, TableSpec
@@ -115,9 +115,12 @@ class SalaryJob:
         return df
 
     def release(self) -> None:
+        """Give up what the job keeps; whatever is asked of it later is computed anew."""
         for df in self._persisted:
             df.unpersist()
         self._persisted.clear()
+        for step in ("split", "grid", "model"):
+            self.__dict__.pop(step, None)
 
     # -- tuning ------------------------------------------------------------
 
@@ -204,13 +207,16 @@ class SalaryJob:
 
     # -- the whole run -----------------------------------------------------
 
-    def log_preparation_counts(self) -> dict[str, int]:
-        """Log and return the clean-posting and labelled-row counts of the training table."""
-        counts = {} if self.prepared else {"postings_complete": prepare.complete_rows(self.postings, self.spec).count()}
-        counts["labelled"] = self.training_table().count()
-        for stage, rows in counts.items():
-            LOG.info("%s: %d rows", stage, rows)
-        return counts
+    def reported_training_table(self) -> DataFrame:
+        """The training table, written once; that pass also counts and logs the clean postings and labelled rows."""
+        counts = {"postings_complete": Observation(), "labelled": Observation()}
+        rows = F.count(F.lit(1)).alias("rows")
+        clean = prepare.complete_rows(self.postings, self.spec).observe(counts["postings_complete"], rows)
+        table = prepare.training_table(clean, self.labels, self.spec).observe(counts["labelled"], rows)
+        table = written(table, "training-table")
+        for stage, seen in counts.items():
+            LOG.info("%s: %d rows", stage, seen.get["rows"])
+        return table
 
     def log_stage_counts(self, stages: tuple[str, ...] | None = None) -> dict[str, int]:
         """Compute the stage counts (one small aggregation per input), log them and return them."""
@@ -227,20 +233,24 @@ class SalaryJob:
         ``reports_path``, written there as Parquet tables (``stage_counts``,
         ``evaluation_report``, ``grid_search``).  Returns the evaluation report,
         already computed.  Outputs are replaced on every run, so a rerun or a
-        restart never appends.
+        restart never appends.  Intermediate tables are removed at the end.
         """
-        try:
-            counts = self.log_stage_counts()
-            report_rows = self.evaluation_report().collect()
-            report = self.spark.createDataFrame(report_rows, self.evaluation_report().schema)
-            LOG.info("hold-out evaluation: %s", report_rows[0].asDict() if report_rows else {})
-            if reports_path is not None:
-                mode = "overwrite" if overwrite else "errorifexists"
-                stage_rows = self.spark.createDataFrame(list(counts.items()), "stage string, rows bigint")
-                stage_rows.write.mode(mode).parquet(f"{reports_path}/stage_counts")
-                report.write.mode(mode).parquet(f"{reports_path}/evaluation_report")
-                self.grid.table(self.spark).write.mode(mode).parquet(f"{reports_path}/grid_search")
-            write_single_csv(self.predictions(), output_path, overwrite=overwrite, sort_key="JobId")
-            return report
-        finally:
-            self.release()
+        with intermediate_tables(self.spark):
+            try:
+                return self._run(output_path, overwrite, reports_path)
+            finally:
+                self.release()
+
+    def _run(self, output_path: str, overwrite: bool, reports_path: str | None) -> DataFrame:
+        counts = self.log_stage_counts()
+        report_rows = self.evaluation_report().collect()
+        report = self.spark.createDataFrame(report_rows, self.evaluation_report().schema)
+        LOG.info("hold-out evaluation: %s", report_rows[0].asDict() if report_rows else {})
+        if reports_path is not None:
+            mode = "overwrite" if overwrite else "errorifexists"
+            stage_rows = self.spark.createDataFrame(list(counts.items()), "stage string, rows bigint")
+            stage_rows.write.mode(mode).parquet(f"{reports_path}/stage_counts")
+            report.write.mode(mode).parquet(f"{reports_path}/evaluation_report")
+            self.grid.table(self.spark).write.mode(mode).parquet(f"{reports_path}/grid_search")
+        write_single_csv(self.predictions(), output_path, overwrite=overwrite, sort_key="JobId")
+        return report

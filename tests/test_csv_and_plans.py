@@ -128,3 +128,18 @@ def test_whole_job_writes_report_tables(spark, sf_small, work_dir):
     feed_job.run(os.path.join(work_dir, "feed", "predictions"), reports_path=os.path.join(work_dir, "feed", "reports"))
     feed_stages = spark.read.parquet(os.path.join(work_dir, "feed", "reports", "stage_counts")).collect()
     assert sorted(r.stage for r in feed_stages) == ["holdout", "labelled", "scoring_complete", "scoring_read", "training"]
+
+
+def test_whole_job_keeps_keys_with_line_breaks_and_leaves_no_intermediate_tables(spark, sf_small, work_dir):
+    from tabreg.session import shared_dir
+
+    for name in ("job_postings", "posting_salaries", "tuning_grid", "open_postings"):
+        df = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        if name == "open_postings":  # keys made up for the test
+            df = df.unionByName(df.where("jobType IS NOT NULL").limit(2).withColumn("jobId", F.concat(F.lit('JOB\n"7",'), F.col("jobId"))))
+        df.write.parquet(f"{work_dir}/{name}.parquet")
+    folder = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    priced = queries.salary_model_job(spark, work_dir)
+    assert sorted(r.JobId for r in priced.collect()) == sorted(r.jobId for r in queries.scoring_postings(spark, work_dir).collect())
+    assert {name.split("-")[0] for name in set(os.listdir(folder)) - before} <= {"salary"}
