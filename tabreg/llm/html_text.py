@@ -26,8 +26,8 @@ _BLOCKS = set(
     "tr ul button textarea label".split()
 )
 _EMPTY = {"hr", "br", "img", "input", "meta", "link", "wbr", "area", "base", "col", "embed", "source", "track", "param"}
-_BOILERPLATE_TAGS = set("nav footer aside form button select textarea dialog menu fieldset".split())
-_BOILERPLATE_ROLES = set("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar toolbar".split())
+_BOILERPLATE_TAGS = set("nav footer aside button select textarea dialog menu fieldset".split())
+_BOILERPLATE_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar".split())
 #: Words in class names and ids that mark a container as no part of the article.
 _BOILERPLATE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices alert "
@@ -36,30 +36,43 @@ _BOILERPLATE_WORDS = set(
     "copyright disclaimer search".split()
 )
 _ARTICLE_WORDS = {"article", "content", "entry", "post", "story", "main"}
+#: A class name that begins so tells of what the page has or what the article is about, not what the container is.
+_OTHER_WORDS = set("has no with without is category cat tag topic format type status".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_CERTAIN = 100.0
+#: What standing in a hidden container, in a marked one and in a form around the page says against a block.
+_HIDDEN, _MARKED, _FORM = -100.0, -11.0, -2.5
 _NEXT, _SAME_CONTAINER = 0.5, 0.7
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, linked characters, tag, container, in an article, boilerplate)`` for each block."""
+    """Collects ``(text, linked characters, tag, container, in an article, what its containers say against it)`` for each block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, str, int, bool, bool]] = []
-        # Open block-level tags: name, number, in an article, boilerplate.
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self.blocks: list[tuple[str, int, str, int, bool, float]] = []
+        # Open block-level tags: name, number, in an article, what they say against their blocks.
+        self.open: list[tuple[str, int, bool, float]] = [("", 0, False, 0.0)]
         self.names: Counter[str] = Counter()
         self.number, self.silent, self.links = 0, "", 0
         self.parts: list[str] = []
         self.linked = 0
 
+    @staticmethod
+    def words(held: dict[str, str]) -> set[str]:
+        """The words in the class names and the id that say what a container is."""
+        found: set[str] = set()
+        for name in f"{held.get('class', '')} {held.get('id', '')}".split():
+            parts = [w.lower() for w in _NAME_PARTS.findall(name)]
+            if parts and parts[0] not in _OTHER_WORDS:
+                found.update(parts)
+        return found
+
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tag, number, article, boilerplate = self.open[-1]
+            tag, number, article, against = self.open[-1]
             container = self.open[-2][1] if len(self.open) > 1 and tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else number
-            self.blocks.append((text, min(self.linked, len(text)), tag, container, article, boilerplate))
+            self.blocks.append((text, min(self.linked, len(text)), tag, container, article, against))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -81,18 +94,24 @@ class _Blocks(HTMLParser):
                 return
             if self.open[-1][0] == "p" or (self.open[-1][0] == tag and tag in ("li", "option", "dt", "dd", "tr", "td")):
                 self.names[self.open.pop()[0]] -= 1
-            _, _, article, boilerplate = self.open[-1]
+            _, _, article, against = self.open[-1]
             held = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")} if attrs else {}
-            words = {w.lower() for k in ("class", "id") for w in _NAME_PARTS.findall(held.get(k, ""))}
-            role = held.get("role", "").lower()
-            outside = tag not in ("html", "body")
-            article = article or tag in ("article", "main") or role in ("article", "main") or (outside and bool(words & _ARTICLE_WORDS))
-            boilerplate = boilerplate or tag in _BOILERPLATE_TAGS or role in _BOILERPLATE_ROLES or (outside and bool(words & _BOILERPLATE_WORDS))
-            boilerplate = boilerplate or "hidden" in held or held.get("aria-hidden") == "true"
-            boilerplate = boilerplate or (not article and (tag == "header" or "header" in words))
+            words, role = self.words(held) if tag not in ("html", "body") else set(), held.get("role", "").lower()
+            body = tag == "main" or role == "main"
+            if "hidden" in held or held.get("aria-hidden") == "true":
+                against = _HIDDEN
+            elif body:  # the page's own mark outweighs the names of what it stands in
+                against = max(against, 0.0) if against > _HIDDEN else against
+            elif tag in _BOILERPLATE_TAGS or role in _BOILERPLATE_ROLES or words & _BOILERPLATE_WORDS:
+                against = min(against, _MARKED)
+            elif not article and (tag == "header" or "header" in words):
+                against = min(against, _MARKED)
+            elif tag == "form" or role == "form":
+                against = min(against, _MARKED if article else _FORM)
+            article = article or body or tag == "article" or role == "article" or bool(words & _ARTICLE_WORDS)
             self.number += 1
             self.names[tag] += 1
-            self.open.append((tag, self.number, article, boilerplate))
+            self.open.append((tag, self.number, article, against))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _SILENT:
@@ -124,16 +143,14 @@ class _Blocks(HTMLParser):
         return end + 1 if end >= 0 else -1
 
 
-def evidence(block: tuple[str, int, str, int, bool, bool], has_article: bool) -> float:
+def evidence(block: tuple[str, int, str, int, bool, float], has_article: bool) -> float:
     """How much likelier a block is content (above zero) than boilerplate (below)."""
-    text, linked, tag, _, article, boilerplate = block
-    if boilerplate:
-        return -_CERTAIN
-    score = min(3.0, len(text) / 60) - 4.0 * linked / len(text) - 0.5
+    text, linked, tag, _, article, against = block
+    score = against + min(3.0, len(text) / 60) - 4.0 * linked / len(text)
     if article:
         score += 4.0
     elif has_article:
-        score -= 4.0
+        score -= 5.0
     return score + (0.5 if tag in ("p", "h1", "h2", "h3", "blockquote", "pre") else 0.0)
 
 
@@ -182,12 +199,14 @@ def main_text(html: str | None) -> str:
     """The blocks labelled content, in page order, one to a line; character references are decoded and white space is single."""
     parser = _Blocks()
     parser.feed(html or "")
+    if parser.rawdata.startswith("<!"):  # a comment or declaration that never ends
+        parser.rawdata = ""
     parser.close()
     parser.flush()
     blocks = parser.blocks
     if not blocks:
         return ""
-    has_article = any(b[4] and not b[5] for b in blocks)
+    has_article = any(b[4] and b[5] > _MARKED for b in blocks)
     edges, last_in = [], {}
     for i, block in enumerate(blocks):
         if i:

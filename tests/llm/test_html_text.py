@@ -27,6 +27,28 @@ def test_pages_without_marks_are_told_by_length_and_links():
     assert main_text(page) == f"{text.strip()}\n{text.strip()}"
 
 
+def test_names_and_forms_around_an_article_do_not_remove_it():
+    text = "<h1>Title</h1><p>A paragraph of the article.</p><div class='ad'>Buy this now, it is cheap, very good and almost gone.</div>"
+    want = "Title\nA paragraph of the article."
+    for before, after in (
+        ("<form><article>", "</article></form>"),
+        ("<article class='post category-social'>", "</article>"),
+        ("<div class='content has-sidebar'>", "</div>"),
+        ("<main class='no-comments'>", "</main>"),
+        ("<div class='layout-sidebar'><main>", "</main></div>"),
+    ):
+        page = f"<nav><a href=/>Home</a></nav>{before}{text}{after}<div class='related'><article><p>Another story that we recommend.</p></article></div>"
+        assert main_text(page) == want, before
+    assert main_text(f"<article>{text}<form>Tell us your address to get all our news by mail every day: <input></form></article>") == want
+    assert main_text("<form><div>A page in a form whose only text is long enough to be no label of a field. " + "More of it. " * 20 + "</div><p>Name</p></form>")[:6] == "A page"
+
+
+def test_plain_pages_keep_short_blocks():
+    assert main_text("<div>Hello there</div>") == "Hello there"
+    text = "A long paragraph that tells a story in many words. " * 4
+    assert main_text(f"<p>{text}</p><ul><li>One</li><li>Two</li></ul>") == f"{text.strip()}\nOne\nTwo"
+
+
 def test_odd_pages():
     assert [main_text(p) for p in (None, "", " \n", "<p>", "<script>x", "<!-- a", "<![x[ a")] == [""] * 7
     assert main_text("<article><p>One &lt;b&gt; &#233;<p>Two<div>Three") == "One <b> é\nTwo\nThree"
