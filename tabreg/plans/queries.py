@@ -374,6 +374,8 @@ model_comparison = pay_reports.model_comparison
 salary_ranges = pay_reports.salary_ranges
 comparable_salaries = pay_reports.comparable_salaries
 salary_guide = pay_reports.salary_guide
+employer_pay_ratio = pay_reports.employer_pay_ratio
+pay_index = pay_reports.pay_index
 
 
 # -- the raw feed --------------------------------------------------------------------

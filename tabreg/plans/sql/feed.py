@@ -149,6 +149,17 @@ POSTING_HISTORY_SQL = f"""WITH {PARSE_CTES}, observed AS (
 )
 SELECT {_POSTING_VALUES}, drop_date AS valid_from, lead(drop_date) OVER (PARTITION BY jobId ORDER BY drop_date) AS valid_to FROM changes"""
 
+PAY_INDEX_SQL = f"""WITH {PARSE_CTES}, {_CURRENT_POSTINGS.replace('current AS', 'current_postings AS')},
+{_CURRENT_LABELS.replace('current AS', 'current_labels AS')}, weeks AS (
+  SELECT jobId, CAST(date_trunc('week', min(drop_date)) AS DATE) AS week_start FROM postings WHERE kind = 'train_features' GROUP BY jobId
+), training AS (
+  SELECT w.week_start, CAST(l.salary AS DOUBLE) AS label,
+    avg(l.salary) OVER (PARTITION BY {_norm('p.jobType')}, {_norm('p.industry')}) AS expected
+  FROM current_postings AS p JOIN current_labels AS l ON p.jobId = l.jobId JOIN weeks AS w ON p.jobId = w.jobId
+  WHERE p.newest = 1 AND l.newest = 1 AND l.salary > 0
+)
+SELECT week_start, count(*) AS rows, avg(label) AS mean_label, 100 * sum(label) / sum(expected) AS pay_index FROM training GROUP BY week_start"""
+
 # Job name to reference SQL for the raw-feed jobs.
 FEED_STATEMENTS = {
     "feed_ingest": FEED_INGEST_SQL,
@@ -161,4 +172,5 @@ FEED_STATEMENTS = {
     "current_open_postings": CURRENT_OPEN_POSTINGS_SQL,
     "feed_training_table": FEED_TRAINING_TABLE_SQL,
     "posting_history": POSTING_HISTORY_SQL,
+    "pay_index": PAY_INDEX_SQL,
 }
