@@ -1,8 +1,9 @@
-"""Reading the corpus tables."""
+"""Reading the corpus tables, and columns beside those that a table already has."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabreg.sources.tables import table_path
 
@@ -10,3 +11,17 @@ from tabreg.sources.tables import table_path
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir``; later selections prune its columns."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def columns_of(df: DataFrame, *without: str) -> list[F.Column]:
+    """All columns of ``df`` but those named, whatever characters their names hold."""
+    gone = {c.lower() for c in without}
+    return [F.col("`" + c.replace("`", "``") + "`") for c in df.columns if c.lower() not in gone]

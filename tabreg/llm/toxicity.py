@@ -13,7 +13,8 @@ Labels mark whole documents, the field tags words, so token labels are derived f
    sums of all labelled documents.
 
 Words without a cue have the same potentials everywhere, so a run of them is one
-power of a two-by-two matrix, and a document costs little more than splitting it.
+power of a two-by-two matrix, known from its eigenvalues at any length, and a
+document costs little more than splitting it.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from xxhash import xxh64_intdigest
 
 from tabreg.llm.components import stored
 from tabreg.llm.language import in_fold
-from tabreg.llm.tables import read_table
+from tabreg.llm.tables import columns_of, read_table, unused_name
 
 _WORD = re.compile(r"[^\W\d_]+")
 #: For UTF-8 bytes: lower-cases ASCII letters, turns other ASCII characters into spaces and keeps the rest.
@@ -42,7 +43,6 @@ _STRETCH = 32
 #: Different stretches of at most 32 words that the field is fitted to, and how many more a rare cue brings its own up to.
 SAMPLE_STRETCHES = 5_000
 _FOR_EACH_CUE = 16
-_LONGEST_RUN = 256
 #: Labels sent to every executor at most; more are joined by a shuffle.
 _MOST_SENT = 1 << 21
 
@@ -76,12 +76,17 @@ class ToxicityModel:
     def __post_init__(self) -> None:
         self.gate = {cue.rstrip("*")[:_GATE] for cue in self.cues}
         step = np.exp(self.transitions) * np.exp([0.0, self.weights[0]])
-        powers = [np.eye(2)]
-        for _ in range(_LONGEST_RUN):
-            powers.append(powers[-1] @ step / (powers[-1] @ step).sum())
-        self.runs = [tuple(p.ravel().tolist()) for p in powers]
+        (a, b), (c, d) = step.tolist()
+        apart = float(np.hypot(a - d, 2 * np.sqrt(b * c)))  # the eigenvalues' distance
+        most = (a + d + apart) / 2
+        self.ratio, self.lasting = (most - apart) / most, ((a - most + apart) / apart, b / apart, c / apart)
         self.moves = np.exp(self.transitions).ravel().tolist()
 
+    def run(self, length: int) -> tuple[float, float, float, float]:
+        """The potentials of ``length`` words without cues between two others, but for a common factor."""
+        fading, (stay, there, back) = self.ratio**length, self.lasting
+        return stay + fading * (1 - stay), there * (1 - fading), back * (1 - fading), 1 - stay + fading * stay
+
     def found_cues(self, words: list[str]) -> dict[int, list[int]]:
         """Places of the words that carry cues, with their cue numbers."""
         gate, cues = self.gate, self.cues
@@ -102,14 +107,14 @@ class ToxicityModel:
         if places[0] == 0:
             b, before = 1.0, -1
         for i, e in zip(places, emit, strict=True):
-            r00, r01, r10, r11 = self.runs[min(i - before - 1, _LONGEST_RUN)]
+            r00, r01, r10, r11 = self.run(i - before - 1)
             a, b = a * r00 + b * r10, a * r01 + b * r11
             a, b = (a, b * e) if i == 0 else (a * t00 + b * t10, (a * t01 + b * t11) * e)
             a, b, before = a / (a + b), b / (a + b), i
             ahead.append((a, b))
         out, x, y, after = {}, 1.0, 1.0, len(words)
         for i, e, (a, b) in zip(reversed(places), reversed(emit), reversed(ahead), strict=True):
-            r00, r01, r10, r11 = self.runs[min(after - i - 1, _LONGEST_RUN)]
+            r00, r01, r10, r11 = self.run(after - i - 1)
             x, y = r00 * x + r01 * y, r10 * x + r11 * y
             out[i] = b * y / (a * x + b * y)
             x, y, after = t00 * x + t01 * e * y, t10 * x + t11 * e * y, i
@@ -145,10 +150,8 @@ def _find_cues(rows: DataFrame, least: int, lift: float) -> dict[str, int]:
                 seen = {(m, xxh64_intdigest(f"{a} {b}") >> 1) for a, w, b in zip(["", *words], words, [*words[1:], ""], strict=False) for m in _marks(w) if m}
                 yield pa.RecordBatch.from_pylist([{"mark": m, "near": n} for m, n in seen], schema=pa.schema([("mark", pa.string()), ("near", pa.int64())]))
 
-    # A mark must show in a fixed share of the toxic texts, so their number is bounded at every size.
-    enough = max(least, int(sizes[1] * 0.002))
     seen = rows.where("toxic = 1").select("text").mapInArrow(surroundings, "mark string, near long").distinct()
-    candidates = {r.mark: r.n for r in seen.groupBy("mark").agg(F.count("*").alias("n")).where(F.col("n") >= enough).collect()}
+    candidates = {r.mark: r.n for r in seen.groupBy("mark").agg(F.count("*").alias("n")).where(F.col("n") >= least).collect()}
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[tuple[int, str, int]] = Counter()
@@ -278,8 +281,8 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks 0 or 1.
 
-    ``least`` is in how many different surroundings a cue must stand in toxic documents, ``lift``
-    how many times likelier it must be there.  The field is fitted to ``sample`` different stretches
+    ``least`` is in how many different surroundings a cue must stand in toxic documents, however many
+    those are, ``lift`` how many times likelier it must be there.  The field is fitted to ``sample`` different stretches
     of 32 words at most, and up to 16 more for each cue that is rare in these; equal stretches are
     counted.  All counts cover every labelled document.  An id labelled both ways counts as toxic.
     Without toxic labels the model holds no cues and scores every text alike, below one half.
@@ -318,9 +321,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         return pd.DataFrame(out, columns=["score", "spans"])
 
     # Called nondeterministic so that a later filter on the result doesn't compute it a second time.
-    tagged = docs.withColumn("_tagged", tag.asNondeterministic()(F.col(text_col).cast("string")))
-    columns = {"score": F.col("_tagged.score"), "spans": F.col("_tagged.spans")}
-    return tagged.withColumns(columns).withColumn("predicted", (F.col("score") >= 0.5).cast("int")).drop("_tagged")
+    name = unused_name(docs, "tagged")
+    tagged = docs.withColumn(name, tag.asNondeterministic()(F.col(text_col).cast("string")))
+    predicted = (F.col(f"{name}.score") >= 0.5).cast("int").alias("predicted")
+    return tagged.select(*columns_of(docs, "score", "spans", "predicted"), f"{name}.score", f"{name}.spans", predicted)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import product
 
 import numpy as np
 
+from tabreg.llm import toxicity
 from tabreg.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity, words_of
 
 
@@ -87,3 +88,34 @@ def test_words_are_runs_of_letters_in_lower_case():
         "x²y É": ["x²y", "é"],
     }
     assert {text: words_of(text) for text in cases} == cases
+
+
+def test_runs_without_cues_are_powers_of_one_matrix():
+    model = ToxicityModel({"bad": 1}, np.array([-1.0, 2.0]), np.array([[0.4, -0.3], [-0.2, 0.9]]))
+    step, power = np.exp(model.transitions) * np.exp([0.0, -1.0]), np.eye(2)
+    for length in range(2000):
+        got = np.array(model.run(length)).reshape(2, 2)
+        assert np.allclose(got / got.sum(), power / power.sum(), atol=1e-12)
+        power = power @ step / power.sum()
+    assert np.isfinite(model.run(10**7)).all()
+
+
+def test_a_cue_is_learned_however_many_toxic_texts_there_are(spark):
+    # Words made up for the test: "rare" insults in 5 texts among 4,000 with another one.
+    rng = random.Random(6)
+    text = lambda *more: " ".join([*("".join(rng.choices("abcdef", k=4)) for _ in range(6)), *more, "".join(rng.choices("abcdef", k=4))])
+    texts = [(text("grobbel"), 1) for _ in range(4000)] + [(text("zwoll"), 1) for _ in range(5)] + [(text(), 0) for _ in range(4000)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, toxic int")
+    assert {"grobbel", "zwoll"} <= learn_toxicity(table.drop("toxic"), table.drop("text")).cues.keys()
+
+
+def test_joined_and_sent_labels_give_one_model(spark, monkeypatch):
+    # Words made up for the test.
+    rng = random.Random(7)
+    rows = [(i, " ".join([*rng.choices(["aa", "bb", "cc", "dd"], k=9), *["grobbel", "ee"] * (i % 5 == 0)])) for i in range(300)]
+    docs = spark.createDataFrame([*rows, *rows[:20]], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 5 = 0) toxic")
+    sent = learn_toxicity(docs, labels)
+    monkeypatch.setattr(toxicity, "_MOST_SENT", 0)
+    joined = learn_toxicity(docs, labels)
+    assert sent.cues and sent.cues == joined.cues and np.allclose(sent.weights, joined.weights) and np.isclose(sent.slope, joined.slope)
