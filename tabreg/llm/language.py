@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabreg.llm.tables import read_table
+from tabreg.llm.tables import columns_of, read_table, unused_name
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
@@ -103,7 +103,8 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The nearest language and how near it is: 1 less the share of the largest possible distance."""
         grams, counts = counted(text or "")
-        if not len(grams) or not self.languages or not (grams < 1 << _SHIFT).any():
+        single = grams[: np.searchsorted(grams, 1 << _SHIFT)].tolist()
+        if not self.languages or not any(chr(g).isalpha() for g in single):  # marks alone are no letters
             return UNDETERMINED, 0.0
         top = np.argsort(-counts, kind="stable")[: self.size]
         _, first, same = np.unique(-counts[top], return_index=True, return_counts=True)
@@ -121,8 +122,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
 
     A text that is null or has no letter gets ``und`` and score 0, as does every text if no
     language was learned.  Distances that tie go to the language first in alphabetical order.
-    Columns of those two names that ``docs`` already has are replaced; other columns, repeated
-    rows and row order stay as they are.
+    Columns of those two names that ``docs`` already has are replaced, at the end; other columns,
+    repeated rows and row order stay as they are.
     """
 
     @F.pandas_udf("lang_pred string, score double")
@@ -130,8 +131,9 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     # Called nondeterministic so that a later filter on the result doesn't compute it a second time.
-    found = docs.withColumn("_found", nearest.asNondeterministic()(F.col(text_col).cast("string")))
-    return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
+    name = unused_name(docs, "found")
+    found = docs.withColumn(name, nearest.asNondeterministic()(F.col(text_col).cast("string")))
+    return found.select(*columns_of(docs, "lang_pred", "score"), f"{name}.lang_pred", f"{name}.score")
 
 
 def in_fold(id_col: str, folds: int, fold: int) -> F.Column:

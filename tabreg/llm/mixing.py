@@ -15,13 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.llm.components import stored
-from tabreg.llm.tables import read_table
+from tabreg.llm.tables import columns_of, read_table
+from tabreg.session import written
 
 #: Sources' target weights are their sizes to this power, unless given: large sources yield some room to small ones.
 SIZE_POWER = 0.7
-#: Sources whose rates are sent to every executor at most.
-_MOST_SENT = 10_000
 
 
 def poisson_steps(mean: float) -> list[float]:
@@ -59,15 +57,15 @@ def mix_sources(
     characters.  A null source is a source of its own (key ``None``).  Null and empty texts are drawn like others.
     Rows with equal id and text are drawn alike.  A column ``copy`` that ``docs`` has is replaced.
     """
-    rates = stored(source_rates(docs, source_col, text_col, weights, power, epochs).withColumnRenamed("source", "_source"))
-    sent = F.broadcast(rates) if rates.count() <= _MOST_SENT else rates
-    own = [F.col(id_col), F.xxhash64(text_col)]
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *own), 11) * F.lit(2.0**-53)
-    drawn = docs.withColumn("_chance", chance).join(sent, F.col(source_col).cast("string").eqNullSafe(F.col("_source")))
+    rates = written(source_rates(docs, source_col, text_col, weights, power, epochs).toDF("_name", "_steps"), "source_rates")
+    row = F.struct(*columns_of(docs, "copy")).alias("_row")
+    drawn = docs.select(row, F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text"), F.col(source_col).cast("string").alias("_source"))
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_id", "_text"), 11) * F.lit(2.0**-53)
+    drawn = drawn.withColumn("_chance", chance).join(rates, F.col("_source").eqNullSafe(F.col("_name")))
     times = F.size(F.filter("_steps", lambda step: step <= F.col("_chance")))
     copies = drawn.withColumn("_times", times).where("_times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    shuffled = copies.withColumn("_order", F.xxhash64(F.lit(~seed), *own, "copy")).repartition("_order").sortWithinPartitions("_order")
-    return shuffled.select(*[c for c in docs.columns if c != "copy"], "copy")
+    order = F.xxhash64(F.lit(~seed), "_id", "_text", "copy").alias("_order")
+    return copies.select("_row", "copy", order).repartition("_order").sortWithinPartitions("_order").select("_row.*", "copy")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

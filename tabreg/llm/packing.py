@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg.llm.components import stored
-from tabreg.llm.tables import read_table
+from tabreg.llm.tables import columns_of, read_table
 from tabreg.llm.tokens import token_pieces
 
 SEQUENCE_TOKENS = 2048
@@ -98,7 +98,8 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), length_col: str = "
     don't fit.  All other columns and repeated rows stay; an empty table stays empty.  Sequences are filled
     from offset 0 without gaps.
     """
-    numbered = stored(pieces.withColumn("_row", F.monotonically_increasing_id()).withColumn("_length", F.col(length_col).cast("long")))
+    given = F.struct(*columns_of(pieces, "sequence_id", "offset")).alias("_given")
+    numbered = stored(pieces.select(given, F.monotonically_increasing_id().alias("_row"), F.col(length_col).cast("long").alias("_length")))
     counts = {r["_length"] or 0: r.n for r in numbered.groupBy("_length").agg(F.count("*").alias("n")).collect()}
     plan = plan_packing(counts, capacity)
     plan_key = plan["length"].to_numpy() * _LENGTH_STEP + plan["first"].to_numpy()
@@ -122,7 +123,7 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), length_col: str = "
     inside = Window.partitionBy("_length", "_group").orderBy("_row")
     ranked = grouped.withColumn("_rank", F.row_number().over(inside) - 1).join(starts, ["_length", "_group"])
     found = ranked.withColumn("_placed", placed(F.col("_length"), (F.col("_start") + F.col("_rank")).cast("long")))
-    return found.select(*[F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")], "_placed.sequence_id", "_placed.offset")
+    return found.select("_given.*", "_placed.sequence_id", "_placed.offset")
 
 
 def pack_texts(docs: DataFrame, tokenizer: str) -> DataFrame:

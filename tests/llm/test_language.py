@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tabreg.llm.language import LanguageModel, counted, identify, learn_profiles, ngrams
+from tabreg.llm.language import UNDETERMINED, LanguageModel, counted, identify, learn_profiles, ngrams
 
 SYLLABLES = {"aa": ["ka", "to", "mi"], "bb": ["ße", "trö", "ung"], "cc": ["же", "на", "ло"]}
 
@@ -44,3 +44,12 @@ def test_long_texts_are_counted_whole(monkeypatch):
     monkeypatch.setattr("tabreg.llm.language._PIECE", 100)
     pieces = dict(zip(*(x.tolist() for x in counted(text)), strict=True))
     assert set(whole) <= set(pieces) and sum(abs(pieces.get(g, 0) - n) for g, n in whole.items()) < 0.2 * sum(whole.values())
+
+
+def test_marks_alone_are_no_letters_and_other_columns_stay(spark):
+    docs = spark.createDataFrame([("the cat and the dog", "en", 1, 2)], "text string, lang string, found int, `a.b` int")
+    model = LanguageModel(learn_profiles(docs))
+    assert model.predict("́ ́̂ 12") == (UNDETERMINED, 0.0) and model.predict("́a")[0] == "en"
+    got = identify(docs, model)
+    assert got.columns == [*docs.columns, "lang_pred", "score"]
+    assert got.first()[:5] == ("the cat and the dog", "en", 1, 2, "en")

@@ -36,3 +36,10 @@ def test_null_texts_and_empty_tables(spark):
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
     rows = [(None, None, None)] * 3 + [(i, "", "a") for i in range(500)]
     assert 400 < mix_sources(spark.createDataFrame(rows, schema)).count() < 620
+
+
+def test_columns_with_names_of_helpers_stay(spark):
+    docs = spark.range(50).selectExpr("id doc_id", "'t' text", "'a' source", "id _steps", "id _source", "id _times", "id _row", "id `a.b`", "9 copy")
+    mixed = mix_sources(docs)
+    assert mixed.columns == [c for c in docs.columns if c != "copy"] + ["copy"]
+    assert all(r.doc_id == r._steps == int(r._source) == r._times == r._row == r["a.b"] and r.copy < 9 for r in mixed.collect())

@@ -53,3 +53,10 @@ def test_plan_wastes_little_room():
 
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "length long")).count() == 0
+
+
+def test_columns_with_names_of_helpers_stay(spark):
+    pieces = spark.range(50).selectExpr("id % 7 + 1 length", "id _row", "id _group", "id _placed", "id `a.b`", "id offset")
+    got = pack(pieces)
+    assert got.columns == ["length", "_row", "_group", "_placed", "a.b", "sequence_id", "offset"]
+    assert sorted(r._row for r in got.collect()) == list(range(50)) and all(r._row == r._group == r._placed == r["a.b"] for r in got.collect())
