@@ -62,3 +62,45 @@ def test_chunks_with_other_bytes_stay():
 
 def test_empty_table(spark):
     assert remove_repeated_chunks(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def plain_removal(texts):
+    """For texts without blank lines: drop each line in a pair of neighbours that an earlier, separate place has."""
+    first, out = {}, []
+    for number, text in enumerate(texts):
+        held = text.split("\n")
+        gone = set()
+        for i, pair in enumerate(zip(held, held[1:], strict=False)):
+            before = first.setdefault(pair, (number, i))
+            if before[0] != number or i > before[1] + 1:
+                gone |= {i, i + 1}
+        out.append("\n".join(line for i, line in enumerate(held) if i not in gone))
+    return out
+
+
+def test_same_result_as_comparing_all_pairs_of_lines(spark):
+    # Lines made up for the test: few enough that passages of all lengths repeat, within texts too.
+    rng = random.Random(9)
+    pool = lines(10, 300)
+    texts = []
+    for _ in range(150):
+        parts = [pool[at : at + rng.randint(1, 40)] for at in rng.choices(range(300), k=3)]
+        texts.append("\n".join([*parts[0], *rng.choices(pool, k=5), *parts[1], "x", *parts[2]]))
+    texts += ["\n".join(["again"] * 500), "\n".join(["again"] * 300), texts[3], texts[3]]
+    texts = [t for t in texts if all(line.strip() for line in t.split("\n"))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()}
+    assert len(texts) > 20 and got == dict(enumerate(plain_removal(texts)))
+
+
+def test_chunks_share_their_border_lines_and_cover_the_text():
+    text = "\n".join([*lines(11, 500), *["same"] * 200]).encode()
+    found = chunks(text)
+    assert found[0][0] <= 30 and found[-1][1] == len(text) and 60 < len(found) < 350
+    assert all(b > c and b"\n" not in text[c:b] for (_, b), (c, _) in zip(found, found[1:], strict=False))
+
+
+def test_columns_with_names_of_helpers_stay(spark):
+    docs = spark.createDataFrame([(1, "a\nb\nc", 1, 2, 3, 4), (2, "a\nb\nd", 5, 6, 7, 8)], "doc_id long, text string, row int, found int, `a.b` int, id int")
+    got = remove_repeated_chunks(docs).orderBy("doc_id")
+    assert got.columns == docs.columns and [tuple(r) for r in got.collect()] == [(1, "a\nb\nc", 1, 2, 3, 4), (2, "d", 5, 6, 7, 8)]
