@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-The stages run one after the other, each on all that the one before it kept: documents in no
-known language go, repeated multi-line chunks are cut out, one document of each group of near
+The stages run one after the other, each on all that the one before it kept: documents
+without any language go, repeated multi-line chunks are cut out, one document of each group of near
 duplicates stays, sources are mixed to their weights, and the result is packed into sequences.
 """
 
@@ -20,7 +20,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones teach, with ``lang`` as found; others go."""
+    """Documents with a letter, with ``lang`` as found; others go.
+
+    A text in a language that no labelled document has is kept under the nearest one.
+    """
     model = language.LanguageModel(language.learn_profiles(docs))
     found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(COLUMNS)
