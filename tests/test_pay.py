@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabreg.operators.pay import comparable_pay, error_margins
 from tabreg.operators.value_weights import ValueWeights
@@ -72,3 +73,11 @@ def test_reports_agree_with_each_other(spark, sf_small):
     assert ranges.where("prediction IS NULL OR margin <= 0").count() == 0
     figures = {r.model: r.rmse for r in pay_reports.model_comparison(spark, sf_small).collect()}
     assert figures["value_weights"] < figures["tuned"] < figures["mean"]
+
+
+def test_rows_repeated_per_band_are_never_broadcast(spark):
+    jobs = spark.createDataFrame([("a", 3, 10)], "kind string, years int, miles int")
+    labelled = jobs.withColumn("label", F.lit(100.0))
+    plan = comparable_pay(jobs, labelled, ("kind",), {"years": 2, "miles": 10})._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_band_" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
