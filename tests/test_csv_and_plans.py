@@ -143,3 +143,35 @@ def test_whole_job_keeps_keys_with_line_breaks_and_leaves_no_intermediate_tables
     priced = queries.salary_model_job(spark, work_dir)
     assert sorted(r.JobId for r in priced.collect()) == sorted(r.jobId for r in queries.scoring_postings(spark, work_dir).collect())
     assert {name.split("-")[0] for name in set(os.listdir(folder)) - before} <= {"salary"}
+
+
+@pytest.mark.parametrize("break_text", ["-", "\n", '\n"'])
+def test_single_csv_is_written_and_read_by_many_tasks(spark, work_dir, break_text):
+    from pyspark.sql import types as T
+
+    name = F.concat(F.lpad(F.col("id").cast("string"), 5, "0"), F.when(F.col("id") % 7 == 0, break_text).otherwise(""), F.lit("x" * 20))
+    df = spark.range(3000).repartition(5).select(name.alias("name"), F.when(F.col("id") % 3 > 0, F.col("id")).alias("n"))
+    path = os.path.join(work_dir, "out")
+    write_single_csv(df, path, sort_key="name")
+    assert len(glob.glob(os.path.join(path, "part-*"))) == 1 and os.listdir(work_dir) == ["out"]
+    sizes = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1k"}
+    before = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        back = read_csv(spark, path, T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())]), multi_line=True)
+        assert spark.read.text(path).rdd.getNumPartitions() > 3
+        if break_text == "-":
+            assert back.rdd.getNumPartitions() > 3
+        assert [tuple(r) for r in back.collect()] == [tuple(r) for r in df.orderBy("name").collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_empty_table_as_single_csv_is_a_header(spark, work_dir):
+    write_single_csv(spark.createDataFrame([], POSTING_SCHEMA), f"{work_dir}/out")
+    (file,) = glob.glob(f"{work_dir}/out/part-*")
+    with open(file, encoding="utf-8") as f:
+        assert f.read() == ",".join(POSTING_SCHEMA.fieldNames()) + "\n"
+    assert read_csv(spark, f"{work_dir}/out", POSTING_SCHEMA, multi_line=True).count() == 0
