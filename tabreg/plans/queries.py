@@ -8,7 +8,6 @@ and returns a DataFrame.  They are thin: the work lives in the operators and in
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -21,6 +20,7 @@ from tabreg.functions.text import is_normalized, normalize
 from tabreg.operators import evaluate, prepare, quality
 from tabreg.operators import split as splits
 from tabreg.operators.encode import Vocabulary, feature_array, learn_vocabulary
+from tabreg.operators.feature_pipeline import FeaturePipeline
 from tabreg.operators.order import with_position
 from tabreg.operators.regression import Setting, fit_linear
 from tabreg.plans import backtest, feed_job, pay_reports
@@ -304,7 +304,7 @@ def reference_random_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
     """Evaluation with random splits and MLlib's own tuner, as a plain Spark ML user writes it.
 
     Seeded random 90/10 hold-out; inside, ``TrainValidationSplit`` (random 75/25)
-    over a pipeline of five ``StringIndexer`` stages, a ``VectorAssembler``
+    over a pipeline of a ``StringIndexer`` for the five categories, a ``VectorAssembler``
     and ``LinearRegression`` and the grid of the tuning table; metrics of the
     refitted winner on the hold-out.
     """
@@ -312,11 +312,13 @@ def reference_random_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
     sided = written(splits.random_split(job.training_table()), "random-split")
     training = sided.where(F.col("side") == splits.TRAINING).drop("side")
     holdout = sided.where(F.col("side") == splits.HOLDOUT).drop("side")
-    # One indexer per column: each column's unseen values get that column's own size.
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=encoded_name(c), handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in POSTINGS.categorical
-    ]
+    # All columns are counted in one pass; each column's unseen values get that column's own size.
+    indexer = StringIndexer(
+        inputCols=list(POSTINGS.categorical),
+        outputCols=[encoded_name(c) for c in POSTINGS.categorical],
+        handleInvalid="keep",
+        stringOrderType="frequencyDesc",
+    )
     assembler = VectorAssembler(inputCols=list(POSTINGS.features), outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol=POSTINGS.label, solver="normal")
     grid = ParamGridBuilder()
@@ -324,7 +326,7 @@ def reference_random_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
     grid = grid.addGrid(lr.fitIntercept, [True, False])
     grid = grid.addGrid(lr.elasticNetParam, sorted({s.elastic_net_param for s in job.settings}))
     tvs = TrainValidationSplit(
-        estimator=Pipeline(stages=[*indexers, assembler, lr]),
+        estimator=FeaturePipeline(stages=[indexer, assembler, lr]),
         estimatorParamMaps=grid.build(),
         evaluator=RegressionEvaluator(labelCol=POSTINGS.label),
         trainRatio=0.75,
