@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -47,12 +48,18 @@ class ValueWeights:
         marked = df.select(*[_marked(c).alias(c) for c in spec.categorical], *spec.numeric, F.col(spec.label).cast("double").alias(spec.label))
         vocabulary = Vocabulary.fit(marked, spec)
         codes, flags = [encoded_name(c) for c in spec.categorical], [f"{c}Flags" for c in spec.categorical]
-        rows = vocabulary.encode(marked)
+        # The codes are looked up once; with the number of values given, the encoder needn't read them to find it.
+        encoded = vocabulary.encode(marked).select(*codes, *spec.numeric, spec.label).persist(StorageLevel.MEMORY_AND_DISK)
+        known = {code: {"ml_attr": {"type": "nominal", "num_vals": vocabulary.sizes[c]}} for c, code in zip(spec.categorical, codes, strict=True)}
+        rows = encoded.withColumns({code: F.col(code).alias(code, metadata=about) for code, about in known.items()}) if codes else encoded
         if codes:
             rows = OneHotEncoder(inputCols=codes, outputCols=flags, dropLast=False).fit(rows).transform(rows)
         rows = VectorAssembler(inputCols=[*flags, *spec.numeric], outputCol="features", handleInvalid="error").transform(rows)
         regression = LinearRegression(labelCol=spec.label, regParam=reg_param, elasticNetParam=0.0, solver="l-bfgs", maxIter=500, tol=1e-8)
-        model = regression.fit(rows.select("features", spec.label))
+        try:
+            model = regression.fit(rows.select("features", spec.label))
+        finally:
+            encoded.unpersist()
         weights = model.coefficients.toArray()
         sizes = [vocabulary.sizes[c] for c in spec.categorical]
         ranked = pd.DataFrame({
