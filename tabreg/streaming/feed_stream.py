@@ -115,10 +115,12 @@ class FeedStreamLoader:
         return self.spark.read.parquet(self.path(name)).drop("batch_id")
 
 
-def feed_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of feed lines from Parquet files arriving in ``landing_dir``, oldest files first."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def feed_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Stream of feed lines from Parquet files arriving in ``landing_dir``, oldest files first.
+
+    With ``files_per_batch`` None a batch takes all files that have landed, so that many tasks share it.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)

@@ -239,3 +239,16 @@ def test_stream_prices_each_open_posting_once_like_the_batch_scorer(spark, tmp_p
     )
     assert priced == expected
     assert [r.JobId for r in priced] == ["JOB20", "JOB30", "JOB31"]
+
+
+def test_all_landed_files_can_be_one_batch(spark, tmp_path):
+    rows = _feed_rows()
+    for name in ("landing", "staging"):
+        os.makedirs(tmp_path / name)
+    for i, cut in enumerate((rows[:9], rows[9:20], rows[20:])):
+        _stage(spark, cut, str(tmp_path / "staging"), f"lines-{i}.parquet", 1_000_000 - i)  # the newest lines in the oldest file
+        os.replace(tmp_path / "staging" / f"lines-{i}.parquet", tmp_path / "landing" / f"lines-{i}.parquet")
+    loader = FeedStreamLoader(spark, str(tmp_path / "out"))
+    loader.start(feed_line_stream(spark, str(tmp_path / "landing"), files_per_batch=None), str(tmp_path / "checkpoint")).awaitTermination()
+    assert [name for name in os.listdir(tmp_path / "out" / "postings") if name.startswith("batch_id=")] == ["batch_id=0"]
+    assert sorted(loader.table("postings").collect()) == sorted(feed.load_feed(spark.createDataFrame(rows, FEED_SCHEMA)).postings.collect())
