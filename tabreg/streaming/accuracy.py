@@ -6,6 +6,9 @@ the keys it touches: it takes back what they counted for before the batch and ad
 they count for now.  These changes are written under the batch's own folder, which a
 replay replaces, so stops, restarts and repeat deliveries leave the figures right.
 
+A posting's prediction depends on that version of it alone, so it is made once, when the
+version lands.  Later batches look up predictions, not the texts of earlier postings.
+
 The figures are the sums of all changes: one small row per drop date and batch.
 """
 
@@ -16,12 +19,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabreg.operators.prepare import KEY_HASH, normalize_strings, widen, with_key_hash
 from tabreg.operators.tuning import SalaryModel
-from tabreg.plans.feed_job import POSTING_VALUES, normalised_training_rows
 from tabreg.spec import POSTINGS
 from tabreg.streaming.feed_stream import FeedStreamLoader
 
 CHANGES = "accuracy_changes"
+PRICED = "priced_versions"
 _SUMS = ("rows", "labels", "predictions", "squares")
 
 
@@ -33,30 +37,38 @@ class AccuracyMonitor(FeedStreamLoader):
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
         super().process_batch(lines, batch_id)
+        self.priced_versions(batch_id).write.mode("overwrite").parquet(self._batch_path(PRICED, batch_id))
         self.changes(batch_id).write.mode("overwrite").parquet(self._batch_path(CHANGES, batch_id))
 
-    def _known(self, table: str, batch_id: int, values: tuple[str, ...]) -> DataFrame:
-        """``(jobId, sign, latest)``: what touched keys were before the batch (-1) and are after it (+1)."""
-        rows = self.spark.read.parquet(self.path(table)).where(F.col("batch_id") <= batch_id)
-        if table == "postings":
-            rows = rows.where(F.col("kind") == "train_features")
-        signs = F.when(F.col("batch_id") < batch_id, F.array(F.lit(-1), F.lit(1))).otherwise(F.array(F.lit(1)))
-        rows = rows.join(self._touched(batch_id), POSTINGS.key, "left_semi").withColumn("sign", F.explode(signs))
-        return rows.groupBy(POSTINGS.key, "sign").agg(F.max(F.struct("drop_date", "line_id", *values)).alias("latest"))
+    def priced_versions(self, batch_id: int) -> DataFrame:
+        """``(jobId, drop_date, line_id, prediction)`` of the labelled-side postings that landed in the batch; the key as given."""
+        rows = self.spark.read.parquet(self._batch_path("postings", batch_id)).where(F.col("kind") == "train_features")
+        rows = normalize_strings(widen(rows, POSTINGS.numeric), POSTINGS.categorical)
+        return self.deployed.score(rows, normalize_categories=False).select(POSTINGS.key, "drop_date", "line_id", "prediction")
 
-    def _touched(self, batch_id: int) -> DataFrame:
-        read = lambda table: self.spark.read.parquet(self._batch_path(table, batch_id)).select(POSTINGS.key)
-        return read("postings").unionByName(read("salaries")).distinct()
+    def _versions(self, batch_id: int) -> DataFrame:
+        """``(jobId, batch_id, posting, salary)`` and the key's hash: all versions so far of the keys that the batch touches, one of the two set."""
+        read = lambda table: self.spark.read.parquet(self.path(table)).where(F.col("batch_id") <= batch_id)
+        version = lambda value: F.struct("drop_date", "line_id", value)
+        postings = read(PRICED).select(POSTINGS.key, "batch_id", version("prediction").alias("posting"))
+        salaries = read("salaries").select(POSTINGS.key, "batch_id", version("salary").alias("salary"))
+        touched = [self.spark.read.parquet(self._batch_path(table, batch_id)).select(POSTINGS.key) for table in (PRICED, "salaries")]
+        versions = postings.unionByName(salaries, allowMissingColumns=True)
+        touched = with_key_hash(touched[0].unionByName(touched[1]), POSTINGS.key)
+        return with_key_hash(versions, POSTINGS.key).join(touched, [KEY_HASH, POSTINGS.key], "left_semi")
 
     def changes(self, batch_id: int) -> DataFrame:
         """``(drop_date, rows, labels, predictions, squares)``: by how much the batch changes the sums of each drop date."""
-        postings = self._known("postings", batch_id, POSTING_VALUES)
-        salaries = self._known("salaries", batch_id, ("salary",)).select(POSTINGS.key, "sign", "latest.salary")
-        pairs = postings.join(salaries, [POSTINGS.key, "sign"]).select(POSTINGS.key, "sign", "salary", "latest.drop_date", *[f"latest.{v}" for v in POSTING_VALUES])
-        scored = self.deployed.score(normalised_training_rows(pairs), normalize_categories=False)
-        label, prediction, sign = F.col(POSTINGS.label), F.col("prediction"), F.col("sign")
+        before = lambda column: F.max(F.when(F.col("batch_id") < batch_id, F.col(column))).alias(column)
+        latest = self._versions(batch_id).groupBy(KEY_HASH, POSTINGS.key).agg(
+            F.struct(F.lit(-1).alias("sign"), before("posting"), before("salary")).alias("before"),
+            F.struct(F.lit(1).alias("sign"), F.max("posting").alias("posting"), F.max("salary").alias("salary")).alias("after"),
+        )
+        pairs = latest.select(F.explode(F.array("before", "after")).alias("pair")).select("pair.*")
+        pairs = pairs.where(F.col("posting").isNotNull() & (F.col("salary.salary") > 0))
+        label, prediction, sign = F.col("salary.salary").cast("double"), F.col("posting.prediction"), F.col("sign")
         parts = (F.lit(1), label, prediction, F.pow(prediction - label, 2))
-        return scored.groupBy("drop_date").agg(*[F.sum(sign * p).alias(name) for name, p in zip(_SUMS, parts, strict=True)])
+        return pairs.groupBy("posting.drop_date").agg(*[F.sum(sign * p).alias(name) for name, p in zip(_SUMS, parts, strict=True)])
 
     def accuracy(self) -> DataFrame:
         """``(drop_date, rows, mean_label, mean_prediction, rmse)`` over all batches so far; drop dates without rows are left out."""

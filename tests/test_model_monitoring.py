@@ -68,3 +68,12 @@ def test_accuracy_does_not_depend_on_batches_or_replays(spark, work_dir):
         assert got.keys() == want.keys()
         for date, figures in got.items():
             assert figures == pytest.approx(want[date], rel=1e-6)
+
+
+def test_later_batches_look_up_predictions_not_earlier_postings(spark, work_dir):
+    rows = made_up_feed(2)
+    _, model = fitted(spark.createDataFrame(rows, FEED_SCHEMA))
+    monitor = AccuracyMonitor(spark, work_dir, deployed=model)
+    for i, part in enumerate((rows[:100], rows[100:])):
+        monitor.process_batch(spark.createDataFrame(part, FEED_SCHEMA), i)
+    assert not [name for name in monitor.changes(1).inputFiles() if "/postings/" in name]
