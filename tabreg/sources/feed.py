@@ -70,7 +70,7 @@ def drop_date(file_name: Column) -> Column:
 
 
 def _strip_final_cr(text: Column) -> Column:
-    return F.regexp_replace(text, r"\r\z", "")
+    return F.when(F.endswith(text, F.lit("\r")), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def header_columns(line: Column) -> Column:
@@ -79,21 +79,27 @@ def header_columns(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Split a data line at commas outside double quotes and unquote every field.
+    """Split a data line at commas outside double quotes and unquote every field; an empty field is null."""
+    return F.transform(_unquoted_fields(text), _empty_to_null)
+
+
+def _empty_to_null(field: Column) -> Column:
+    return F.when(field != F.lit(""), field)
+
+
+def _unquoted_fields(text: Column) -> Column:
+    """The unquoted fields of a data line, empty ones as empty strings.
 
     Lines without a double quote (most of them) take a plain comma split; only
     the others go through the quote-aware pattern and unquoting.
     """
 
-    def empty_to_null(f: Column) -> Column:
-        return F.when(f != F.lit(""), f)
-
     def unquote(f: Column) -> Column:
         # The enclosing pair goes first; of what is left, a doubled quote is one and a single one none.
         inner = F.when(f.rlike(r'(?s)^".*"\z'), F.substring(f, F.lit(2), F.length(f) - 2)).otherwise(f)
-        return empty_to_null(F.regexp_replace(inner, '"("?)', "$1"))
+        return F.regexp_replace(inner, '"("?)', "$1")
 
-    plain = F.transform(F.split(text, ",", -1), empty_to_null)
+    plain = F.split(text, ",", -1)
     quoted = F.transform(F.split(text, _SPLIT_OUTSIDE_QUOTES, -1), unquote)
     return F.when(F.instr(text, '"') == 0, plain).otherwise(quoted)
 
@@ -111,7 +117,9 @@ def _position(name: str) -> str:
 
 
 def _integer(text: Column, type_name: str) -> Column:
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(type_name))
+    value = text.try_cast(type_name)
+    # A number in its usual form needs no pattern.
+    return F.when((value.cast("string") == text) | text.rlike(_INTEGER_TEXT), value)
 
 
 def deliveries(lines: DataFrame) -> DataFrame:
@@ -183,13 +191,13 @@ def parse_lines(lines: DataFrame, header_table: DataFrame) -> DataFrame:
     # condition later only reference its results.
     text = lines.where(F.col("line_no") > 1).withColumn("_text", _strip_final_cr(F.col("line")))
     text = text.where(F.col("_text") != "").withColumns(
-        {"_fields": split_fields(F.col("_text")), "_quotes_ok": _quotes_balanced(F.col("_text"))}
+        {"_fields": _unquoted_fields(F.col("_text")), "_quotes_ok": _quotes_balanced(F.col("_text"))}
     )
     data = text.drop("_text").join(h, on="file_name")
     data = data.where(F.col("landed_at") == F.col("first_landed_at"))
     data = data.withColumns(
         {
-            f"_v_{n}": F.when(F.col(_position(n)) > 0, F.try_element_at(F.col("_fields"), F.col(_position(n))))
+            f"_v_{n}": F.when(F.col(_position(n)) > 0, _empty_to_null(F.try_element_at(F.col("_fields"), F.col(_position(n)))))
             for n in FIELD_NAMES
         }
     )

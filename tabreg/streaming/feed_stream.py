@@ -64,39 +64,36 @@ class FeedStreamLoader:
         except Exception as error:  # no batch has recorded deliveries yet
             if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
                 raise
-            return self.spark.createDataFrame([], DELIVERY_SCHEMA)
+            # An empty range is known to be small, so joins with it move no lines.
+            return self.spark.range(0).select(F.from_json(F.lit("{}"), DELIVERY_SCHEMA).alias("none")).select("none.*")
         return known.where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
         lines = lines.select(*[f.name for f in FEED_SCHEMA.fields])
-        lines.persist()
+        known = self._earlier_deliveries(batch_id)
+        seen_here = feed.deliveries(lines).select("file_name", "first_landed_at")
+        new_files = seen_here.join(known.select("file_name"), on="file_name", how="left_anti")
+        new_headers = feed.headers(lines, new_files.select(
+            "file_name",
+            feed.file_kind(F.col("file_name")).alias("kind"),
+            feed.drop_date(F.col("file_name")).alias("drop_date"),
+            "first_landed_at",
+        ))
+        new_headers.select(*DELIVERY_COLUMNS).write.mode("overwrite").parquet(
+            self._batch_path("deliveries", batch_id)
+        )
+        recorded = self.spark.read.schema(DELIVERY_SCHEMA).parquet(self._batch_path("deliveries", batch_id))
+        all_headers = known.unionByName(recorded)
+        parsed = feed.parse_lines(lines, all_headers).persist()
         try:
-            known = self._earlier_deliveries(batch_id)
-            seen_here = feed.deliveries(lines).select("file_name", "first_landed_at")
-            new_files = seen_here.join(known.select("file_name"), on="file_name", how="left_anti")
-            new_headers = feed.headers(lines, new_files.select(
-                "file_name",
-                feed.file_kind(F.col("file_name")).alias("kind"),
-                feed.drop_date(F.col("file_name")).alias("drop_date"),
-                "first_landed_at",
-            ))
-            new_headers.select(*DELIVERY_COLUMNS).write.mode("overwrite").parquet(
-                self._batch_path("deliveries", batch_id)
-            )
-            recorded = self.spark.read.schema(DELIVERY_SCHEMA).parquet(self._batch_path("deliveries", batch_id))
-            all_headers = known.unionByName(recorded)
-            parsed = feed.parse_lines(lines, all_headers).persist()
-            try:
-                postings, salaries, bad = feed.split_parsed(parsed)
-                outputs = {"postings": postings, "salaries": salaries, "bad_lines": bad}
-                if self.model is not None:
-                    outputs["predictions"] = self.price(postings)
-                for table, df in outputs.items():
-                    df.write.mode("overwrite").parquet(self._batch_path(table, batch_id))
-            finally:
-                parsed.unpersist()
+            postings, salaries, bad = feed.split_parsed(parsed)
+            outputs = {"postings": postings, "salaries": salaries, "bad_lines": bad}
+            if self.model is not None:
+                outputs["predictions"] = self.price(postings)
+            for table, df in outputs.items():
+                df.write.mode("overwrite").parquet(self._batch_path(table, batch_id))
         finally:
-            lines.unpersist()
+            parsed.unpersist()
 
     def price(self, postings: DataFrame) -> DataFrame:
         """(line_id, JobId, salary) for the open postings among typed rows."""

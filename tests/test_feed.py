@@ -252,3 +252,11 @@ def test_all_landed_files_can_be_one_batch(spark, tmp_path):
     loader.start(feed_line_stream(spark, str(tmp_path / "landing"), files_per_batch=None), str(tmp_path / "checkpoint")).awaitTermination()
     assert [name for name in os.listdir(tmp_path / "out" / "postings") if name.startswith("batch_id=")] == ["batch_id=0"]
     assert sorted(loader.table("postings").collect()) == sorted(feed.load_feed(spark.createDataFrame(rows, FEED_SCHEMA)).postings.collect())
+
+
+def test_the_first_batch_joins_headers_without_moving_lines(spark, tmp_path, capsys):
+    headers = spark.range(3).select(F.col("id").cast("string").alias("file_name"))
+    known = FeedStreamLoader(spark, str(tmp_path / "out"))._earlier_deliveries(0).select("file_name")
+    assert known.count() == 0
+    _lines(spark).join(known.unionByName(headers), "file_name").explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out

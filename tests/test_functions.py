@@ -25,6 +25,11 @@ def test_normalize_is_idempotent_and_ignores_case(spark):
         assert r.once == r.twice == r.up
 
 
+def test_normalize_lowers_letters_one_by_one_also_where_it_strips(spark):
+    df = spark.createDataFrame([("\u0130\u03a3",), (" \u0130\u03a3",), ("\u03a3\x1f",), ("! A",), (" ",)], "s string")
+    assert [r[0] for r in df.select(normalize("s")).collect()] == ["iσ", "iσ", "σ", "! a", ""]
+
+
 def test_is_normalized(spark):
     df = spark.createDataFrame([("abc",), ("Abc",), (" abc",), (None,)], "s string")
     assert [r[0] for r in df.select(is_normalized("s")).collect()] == [True, False, False, True]
