op10, removal of repeated strings: sort each run's suffixes once

Symptom: Most of the CPU time went into sorting the suffixes of texts that share passages.
Evidence: At 0.51 GB the sorting stage took 160 s of task time, 13 s of it in the JVM; a profile showed about 60 % of the sort in hash comparisons for binary searches, repeated for every window.
Fix: Only the suffixes that start at a run's shared gram are merge sorted. The order of those that start one byte earlier follows from a stable sort by that byte.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1163 -> 607 s, shuffle 1.88 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.07 GB, longest task 80 -> 10 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 15424 -> 3790 s, shuffle 28.21 -> 24.82 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 20.98 GB, longest task 724 -> 22 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 0.6 GB of input CPU 743 -> 345 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.61 GB, longest task 115 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -9,10 +9,11 @@ those that can be repeated are sorted:
    the same gram form a run.  Names that occur once are done with.
 2. Runs that are the same bytes from end to end are repeated as a whole; most copied text is of this
    kind and is settled by counting.
-3. Runs that share a name but differ are brought together with their text.  Their suffixes are merge
-   sorted; two suffixes are compared by a binary search for their common length, which takes a few
-   looks at prefix polynomial hashes.  Suffixes that stand next to each other and share ``span`` bytes
-   are repeated, which is verified byte by byte.
+3. Runs that share a name but differ are brought together with their text.  The suffixes that start at
+   their grams are merge sorted; two suffixes are compared by a binary search for their common length,
+   which takes a few looks at prefix polynomial hashes.  From there the suffixes grow to the left: a
+   stable sort by the byte before them gives the order of those that start one byte earlier.  Suffixes
+   that stand next to each other and share ``span`` bytes are repeated, which is verified byte by byte.
 4. Each text loses the union of its repeated strings.
 """
 
@@ -37,8 +38,7 @@ _PIECE = 1 << 18
 _PLACES = np.uint64((1 << 20) - 1)
 _BASE = 0x9E3779B97F4A7C15
 _GROUP_BYTES = 1 << 21
-#: Suffixes sorted and pairs compared byte by byte at a time; both only bound the memory of a task.
-_MOST_SUFFIXES = 1 << 17
+#: Pairs compared byte by byte at a time; this only bounds the memory of a task.
 _MOST_PAIRS = 1 << 11
 _NO_ID = -(2**63)
 #: Names sent to every executor at most: 16 bytes each.
@@ -179,15 +179,13 @@ def suffix_sort(hashes: PrefixHashes, data: np.ndarray, suffixes: np.ndarray, gr
 
 
 def repeated(hashes: PrefixHashes, data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, span: int) -> np.ndarray:
-    """Which ``suffixes`` of ``data`` share their first ``span`` bytes with another one of their ``group``."""
+    """Which ``suffixes`` of ``data``, sorted within each ``group``, share their first ``span`` bytes with another one of it."""
     out = np.zeros(len(suffixes), bool)
-    order = suffix_sort(hashes, data, suffixes, group, span)
-    left, right = suffixes[order[:-1]], suffixes[order[1:]]
-    pairs = np.flatnonzero((group[1:] == group[:-1]) & (hashes(left, span) == hashes(right, span)))
-    reach = np.arange(span)
+    hashed, strings = hashes(suffixes, span), np.lib.stride_tricks.sliding_window_view(data, span)
+    pairs = np.flatnonzero((group[1:] == group[:-1]) & (hashed[1:] == hashed[:-1]))
     for at in range(0, len(pairs), _MOST_PAIRS):
         some = pairs[at : at + _MOST_PAIRS]
-        same = (data[left[some][:, None] + reach] == data[right[some][:, None] + reach]).all(1)
+        same = (strings[suffixes[some]] == strings[suffixes[some + 1]]).all(1)
         if not same.all():  # two different strings have one hash: settle these groups by their bytes
             for g in np.unique(group[some[~same]]).tolist():
                 rows, seen = np.flatnonzero(group == g), {}
@@ -195,7 +193,7 @@ def repeated(hashes: PrefixHashes, data: np.ndarray, suffixes: np.ndarray, group
                     seen.setdefault(data[suffixes[row] : suffixes[row] + span].tobytes(), []).append(row)
                 out[[r for held in seen.values() if len(held) > 1 for r in held]] = True
             some = some[same & ~np.isin(group[some], group[some[~same]])]
-        out[order[some]] = out[order[some + 1]] = True
+        out[some] = out[some + 1] = True
     return out
 
 
@@ -203,31 +201,24 @@ def _sorted_spans(table: pa.Table, span: int) -> pa.RecordBatch:
     """Repeated spans ``(id, ref, first, end)`` of the runs that occur once, among all runs of their names."""
     texts = table.column("bytes").combine_chunks()
     texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-    data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+    data = np.frombuffer(b"".join([*texts.to_pylist(), bytes(span)]), np.uint8)  # so that every gram has span bytes from it on
     name, first, last, gram, n = (table.column(c).to_numpy() for c in ("name", "first", "last", "gram", "n"))
-    count = last - first + 1
-    starts = np.cumsum(count + span - 1) - (count + span - 1)
+    size = last - first + span
+    grams = np.cumsum(size, dtype=np.int64) - size + gram - first
     number = np.cumsum(np.r_[False, name[1:] != name[:-1]])
     found_run, found_window = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     hashes = PrefixHashes(data)
-    # Windows are equal only if the gram stands at the same place in them, so each such place is sorted by itself.
-    slices = max(1, -(-int(count.sum()) // _MOST_SUFFIXES))
-    width = -(-span // slices)
-    for low in range(0, span, width):
-        # Windows of a run whose gram starts low to low + width bytes in.
-        a, b = np.maximum(0, gram - first - low - width + 1), np.minimum(count, gram - first - low + 1)
-        held = np.maximum(0, b - a)
-        run = np.repeat(np.arange(len(name)), held)
-        window = np.arange(len(run)) - np.repeat(np.cumsum(held) - held, held) + a[run]
-        group = number[run] * span + (gram - first)[run] - window
-        order = np.argsort(group, kind="stable")
-        _, inverse, sizes = np.unique(group[order], return_inverse=True, return_counts=True)
-        order = order[sizes[inverse] > 1]
-        if len(order):
-            hit = order[repeated(hashes, data, starts[run[order]] + window[order], group[order], span)]
-            hit = hit[n[run[hit]] == 1]
-            found_run.append(run[hit])
-            found_window.append(window[hit])
+    # Windows are equal only if the gram stands at the same place in them, so each such place has an order of its own.
+    order = suffix_sort(hashes, data, grams, number, span)
+    for back in range(span - _GRAM + 1):
+        order = order[(gram - first)[order] >= back]
+        if back:
+            order = order[np.argsort(number[order] * 256 + data[grams[order] - back], kind="stable")]
+        run = order[(gram - last)[order] <= back]
+        run = run[repeated(hashes, data, grams[run] - back, number[run], span)]
+        run = run[n[run] == 1]
+        found_run.append(run)
+        found_window.append((gram - first)[run] - back)
     run, window = np.concatenate(found_run), np.concatenate(found_window)
     order = np.lexsort((window, run))
     run, window = run[order], window[order]

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tabreg.llm import repeats
 
@@ -72,6 +73,27 @@ def test_suffix_sort_orders_by_bytes_within_groups():
     assert keys == sorted(keys) and sorted(order) == list(range(600))
 
 
+def test_runs_are_merge_sorted_once_however_many_windows_they_have(monkeypatch):
+    # Made up for the test: copies of one text with changed letters, so that their windows share names but differ.
+    span, rng, merged = 200, random.Random(5), []
+    text = "".join(rng.choices("abcdef", k=1500))
+    texts = [text[:k] + "#" + text[k + 1 :] for k in range(300, 1500, 150)]
+    data, ends = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([len(t) for t in texts])
+    first, last, gram, name = repeats.runs(data, ends, span)
+    by_name = np.argsort(name, kind="stable")
+    first, last, gram, name = first[by_name], last[by_name], gram[by_name], name[by_name].view(np.int64)
+    cut = [data[a : b + span].tobytes() for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+    columns = {"id": np.zeros(len(name), np.int64), "ref": np.zeros(len(name), np.int64), "name": name, "first": first, "last": last, "gram": gram, "n": np.ones(len(name), np.int32), "bytes": cut}
+    in_full = repeats.suffix_sort
+    monkeypatch.setattr(repeats, "suffix_sort", lambda hashes, data, suffixes, *more: merged.append(len(suffixes)) or in_full(hashes, data, suffixes, *more))
+    found = repeats._sorted_spans(pa.table(columns), span).to_pydict()
+
+    seen = Counter(t[i : i + span] for t in texts for i in range(len(t) - span + 1))
+    wanted = {1500 * k + i for k, t in enumerate(texts) for i in range(len(t) - span + 1) if seen[t[i : i + span]] > 1}
+    assert {i for a, b in zip(found["first"], found["end"], strict=True) for i in range(a, b - span + 1)} == wanted
+    assert merged == [len(name)]
+
+
 def test_colliding_hashes_are_told_apart_by_their_bytes(monkeypatch):
     monkeypatch.setattr(repeats.PrefixHashes, "__call__", lambda self, at, length: np.zeros(len(at), np.uint64))
     data = np.frombuffer(b"aaaa" * 15 + b"bbbb" * 15 + b"aaaa" * 15, np.uint8)
