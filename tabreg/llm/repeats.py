op10, removal of repeated strings: store the runs with repeated names

Symptom: Every text was cut into named runs three times in one query.
Evidence: At 0.51 GB, three stages of 47 to 49 s of task time each read all documents and named their windows again.
Fix: The first pass gives names only. The runs whose names are repeated are then written once, and both the count of equal runs and their list read that table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1163 -> 607 s, shuffle 1.88 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.07 GB, longest task 80 -> 10 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 15424 -> 3790 s, shuffle 28.21 -> 24.82 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 20.98 GB, longest task 724 -> 22 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 0.6 GB of input CPU 743 -> 345 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.61 GB, longest task 115 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -31,6 +31,7 @@ from xxhash import xxh64_intdigest
 
 from tabreg.llm.components import stored
 from tabreg.llm.tables import read_table
+from tabreg.session import written
 
 SPAN = 200
 _GRAM = 32
@@ -115,18 +116,35 @@ def runs(data: np.ndarray, ends: np.ndarray, span: int) -> tuple[np.ndarray, ...
     return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
+def _parts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``texts`` about a megabyte at a time: number of the first text, the bytes, and where each text ends in them."""
+    texts = texts.cast(pa.binary())
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    row = 0
+    while row < len(texts):
+        until = max(row + 1, int(np.searchsorted(offsets, offsets[row] + 4 * _PIECE, "right")) - 1)
+        yield row, data[offsets[row] : offsets[until]], offsets[row + 1 : until + 1] - offsets[row]
+        row = until
+
+
+def _names(docs: DataFrame, span: int) -> DataFrame:
+    """The ``name`` of each run of each text, without the rest of :func:`_named_runs`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part, ends in _parts(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(runs(part, ends, span)[3].view(np.int64))], names=["name"])
+
+    return docs.select("text").mapInArrow(run, "name long")
+
+
 def _named_runs(docs: DataFrame, span: int) -> DataFrame:
     """``(id, ref, first, last, gram, name, digest)`` for each run of each text; places count from the text's start."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(2).cast(pa.binary())
-            offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-            row = 0
-            while row < len(texts):
-                until = max(row + 1, int(np.searchsorted(offsets, offsets[row] + 4 * _PIECE, "right")) - 1)
-                part, ends = data[offsets[row] : offsets[until]], offsets[row + 1 : until + 1] - offsets[row]
+            for row, part, ends in _parts(batch.column(2)):
                 first, last, gram, names = runs(part, ends, span)
                 raw = part.tobytes()
                 digests = [xxh64_intdigest(raw[a : b + span]) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
@@ -137,7 +155,6 @@ def _named_runs(docs: DataFrame, span: int) -> DataFrame:
                 columns += [pa.array((x - start).astype(np.int32)) for x in (first, last, gram)]
                 columns += [pa.array(names.view(np.int64)), pa.array(np.array(digests, np.uint64).view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "ref", "first", "last", "gram", "name", "digest"])
-                row = until
 
     return docs.mapInArrow(run, "id long, ref long, first int, last int, gram int, name long, digest long")
 
@@ -233,11 +250,11 @@ def _sorted_spans(table: pa.Table, span: int) -> pa.RecordBatch:
 
 def repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
     """``(id, ref, first, end)``: stretches of the texts ``docs(id, ref, text)`` made of repeated strings; they may overlap."""
-    runs_ = _named_runs(docs, span)
-    names = stored(runs_.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"))
+    names = stored(_names(docs, span).groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"))
     # Dropping the runs whose name occurs once before anything is shuffled saves half the work; a list
     # of names too long to send to every executor is joined like any other table.
-    found = runs_.join(F.broadcast(names) if names.count() <= _MOST_SENT else names, "name", "left_semi")
+    found = _named_runs(docs, span).join(F.broadcast(names) if names.count() <= _MOST_SENT else names, "name", "left_semi")
+    found = written(found, "repeated-names")  # read twice: to count equal runs and to list them
     kinds = found.groupBy("name", "digest").agg(F.count("*").alias("n"), F.min(F.struct("id", "ref", "first", "last", "gram")).alias("run"))
     kinds = stored(kinds)
     kinds = kinds.join(kinds.groupBy("name").agg(F.count("*").alias("kinds")), "name")

@@ -107,3 +107,9 @@ def test_repeated_ids_null_ids_extra_columns_and_empty_tables(spark):
     rows = [(5, long, 1, ""), (5, long, 1, ""), (5, "other", 1, ""), (None, None, 1, ""), (None, "t" + long[:250], 2, None)]
     got = repeats.remove_repeats(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id or 0, bytes(r.kept)) for r in got) == [(0, b""), (0, b"t"), (5, b""), (5, b""), (5, b"other")]
+
+
+def test_runs_are_read_back_not_worked_out_again(spark):
+    docs = spark.createDataFrame([(1, 1, "ab" * 150), (2, 2, "ab" * 140)], "id long, ref long, text string")
+    plan = repeats.repeated_spans(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1  # only the sort is left to do
