@@ -81,3 +81,25 @@ def test_rows_repeated_per_band_are_never_broadcast(spark):
     plan = comparable_pay(jobs, labelled, ("kind",), {"years": 2, "miles": 10})._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "_band_" in line]
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def test_comparable_pay_repeats_jobs_per_band_not_labelled_rows(spark):
+    jobs = spark.createDataFrame([("a", 3, 10)], "kind string, years int, miles int")
+    labelled = jobs.withColumn("label", F.lit(100.0))
+    plan = comparable_pay(jobs, labelled, ("kind",), {"years": 2, "miles": 10})._jdf.queryExecution().optimizedPlan().toString()
+    repeated = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert len(repeated) == 1 and "label" not in repeated[0]
+
+
+def test_comparable_pay_of_odd_numbers(spark):
+    # Fractions, both zeros, repeated jobs and missing values, against a plain comparison of all pairs.
+    schema = "kind string, years double, miles double"
+    jobs = [("t", 2.5, 0.0), ("t", 2.5, 0.0), ("t", -0.0, 3.0), ("t", 0.0, 3.0), ("t", None, 3.0), ("t", 1.0, None), (None, 1.0, 3.0), ("t", -1.5, 12.5)]
+    pay = [("t", 0.5, 10.0), ("t", 0.4, 10.0), ("t", 4.5, 0.5), ("t", -0.0, 0.0), ("t", 0.0, -0.0), ("t", 0.0, None), ("t", None, 0.0), (None, 1.0, 3.0), ("t", -3.5, 2.5)]
+    pay = [(*row, 100.0 + i) for i, row in enumerate(pay)] * 2
+    found = comparable_pay(spark.createDataFrame(jobs, schema), spark.createDataFrame(pay, f"{schema}, label double"), ("kind",), {"years": 2, "miles": 10})
+    near = lambda a, b, most: a is not None and b is not None and abs(a - b) <= most
+    labels = [[p[3] for p in pay if j[0] is not None and j[0] == p[0] and near(j[1], p[1], 2) and near(j[2], p[2], 10)] for j in jobs]
+    want = [(*map(str, j), len(x), float(np.median(x)) if x else None) for j, x in zip(jobs, labels, strict=True)]
+    got = [(str(r.kind), str(r.years), str(r.miles), r.comparables, r.median) for r in found.collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
